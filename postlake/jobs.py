@@ -9,6 +9,8 @@ session's checkpoint root.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,21 @@ from postlake.operators import features as feat
 from postlake.operators.curate import curate_canonical_posts, curate_posts, dedup_posts
 from postlake.operators.hashtags import daily_hashtag_counts, hashtag_ranking, post_hashtag_ranks
 from postlake.operators.hashtags import top_mentioned_accounts
-from postlake.operators.language import detect_language, fit_language_profiles, language_detector_accuracy
+from postlake.operators.language import fit_language_profiles, language_detector_accuracy
 from postlake.operators.staging import stage_posts, with_raw_columns
 from postlake.operators.toxicity import censor_profanity, score_toxicity
 from postlake.operators.users import cross_platform_authors, user_activity
 from postlake.plans import reports
-from postlake.session import use_utc
+from postlake.operators import approx, audit
+from postlake.plans.pipeline import LayerRun, features_for_dates, publish_reports, read_features
+from postlake.plans.pipeline import read_simple_features, run_direct_layers, run_post_layers
+from postlake.plans.stream_flow import STAGED_RECORD_DDL, stream_to_features
+from postlake.schemas import CANONICAL_CURATED_DDL, CURATED_DDL, STAGING_DDL
+from postlake.session import run_folder, use_utc
+from postlake.sources.layers import read_partitioned, write_layer
+from postlake.sources.payloads import fragments, parse_posts, quarantined_fragments, split_payloads
 from postlake.sources.tables import read_table
+from postlake.streaming.landing import await_all, land_post_stream, read_landed, read_stream_table, stage_stream
 
 
 # ---------------------------------------------------------------- shared chain
@@ -127,8 +137,9 @@ def parse_event_times(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- layers
 
 def stage_raw_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging layer: raw posts cleaned and normalized, one row per usable raw record."""
-    return staged_posts(spark, folder)
+    """The staging layer as written: raw posts cleaned and normalized, one row per usable raw record."""
+    run = _run_layers(spark, folder, until="staging")
+    return read_partitioned(spark, run.paths["staging"], STAGING_DDL)
 
 
 def dedup_staged_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,23 +148,25 @@ def dedup_staged_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_raw_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """The curated layer: complete rows, one per post id, with event date and language."""
-    return curated_posts(spark, folder)
+    """The curated layer as written: complete rows, one per post id, with event date and language."""
+    run = _run_layers(spark, folder, until="curated")
+    return read_partitioned(spark, run.paths["curated"], CURATED_DDL)
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The main variant's features layer."""
-    return post_features(spark, folder)
+    """The main variant's features layer as written, registered as features_social_posts."""
+    return read_features(spark, _run_layers(spark, folder).paths["features"])
 
 
 def curate_canonical(spark: SparkSession, folder: str) -> DataFrame:
-    """The direct variant's curated layer over canonical posts."""
-    return canonical_curated(spark, folder)
+    """The direct variant's curated layer over canonical posts, as written."""
+    run = _run_direct(spark, folder, until="curated")
+    return read_partitioned(spark, run.paths["curated"], CANONICAL_CURATED_DDL)
 
 
 def build_simple(spark: SparkSession, folder: str) -> DataFrame:
-    """The direct variant's features layer."""
-    return simple_features(spark, folder)
+    """The direct variant's features layer as written."""
+    return read_simple_features(spark, _run_direct(spark, folder).paths["features"])
 
 
 # ---------------------------------------------------------------- per-post metrics
@@ -289,3 +302,172 @@ def top_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_platform(spark: SparkSession, folder: str) -> DataFrame:
     return cross_platform_authors(curated_posts(spark, folder))
+
+
+# ---------------------------------------------------------------- audits
+
+def validate_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raw rows break each rule the layers rely on."""
+    return audit.validate_raw_posts(_raw(spark, folder))
+
+
+def quarantine_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows the main layers drop as invalid, with their first failing reason, written beside the layers."""
+    path = f"{run_folder(spark, 'quarantine_raw_posts')}/quarantine"
+    audit.quarantine_raw_posts(_raw(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.schema("id string, landed_at timestamp, source_file string, platform string, "
+                             "reason string").parquet(path)
+
+
+def duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per platform, how much of the raw input is repeated."""
+    return audit.duplicate_post_audit(_raw(spark, folder))
+
+
+def partitions_touched(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day, the event-date and platform partitions its valid posts fall into."""
+    return audit.partitions_touched_by_landing(_raw(spark, folder))
+
+
+def row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts at each step of the main layers, observed while the layers are written."""
+    run = _run_layers(spark, folder)
+    stages = ["raw", "staged", "dropped_at_staging", "complete", "curated", "features"]
+    return spark.createDataFrame([(s, int(run.counts[s])) for s in stages], "stage string, rows bigint")
+
+
+# ---------------------------------------------------------------- approximate dashboards
+
+def daily_active_authors(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.daily_active_authors_approx(curated_posts(spark, folder))
+
+
+def engagement_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.engagement_rate_quantiles(post_features(spark, folder))
+
+
+def hashtag_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.hashtag_heavy_hitters(curated_posts(spark, folder))
+
+
+# ---------------------------------------------------------------- stream payloads
+
+def _stream_records(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, "post_stream")
+
+
+def split_stream_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream payloads cut into one fragment per back-to-back JSON value."""
+    return fragments(_stream_records(spark, folder))
+
+
+def parse_stream_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post found in the stream payloads, typed to the raw union schema."""
+    split = split_payloads(_stream_records(spark, folder))
+    parsed = parse_posts(split, keep=("seq_no", "arrived_at"))
+    return parsed.select("seq_no", "object_index", "arrived_at",
+                         *[c for c in parsed.columns if c not in ("seq_no", "object_index", "arrived_at")])
+
+
+def quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream fragments that yield no post, with the reason, written to their own table."""
+    path = f"{run_folder(spark, 'quarantine_stream_records')}/quarantine"
+    quarantined_fragments(split_payloads(_stream_records(spark, folder))).write.mode("overwrite").parquet(path)
+    return spark.read.schema("seq_no bigint, fragment_index int, fragment string, reason string").parquet(path)
+
+
+def land_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the post stream in the raw zone and read the zone back once the stream is consumed."""
+    use_utc(spark)
+    root = run_folder(spark, "land_post_stream")
+    query = land_post_stream(read_stream_table(spark, folder, "post_stream"), f"{root}/raw",
+                             f"{root}/_checkpoints/raw", trigger=None)
+    query.awaitTermination()
+    return read_landed(spark, f"{root}/raw").select("seq_no", "shard_key", "arrived_at", "arrival_date", "payload")
+
+
+def stream_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage posts straight from the stream; the staging layer read back once the stream is consumed."""
+    use_utc(spark)
+    root = run_folder(spark, "stream_stage_posts")
+    await_all(stage_stream(read_stream_table(spark, folder, "post_stream"), f"{root}/staging",
+                           f"{root}/quarantine", f"{root}/_checkpoints", trigger=None))
+    return read_partitioned(spark, f"{root}/staging", STAGED_RECORD_DDL)
+
+
+def stream_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole flow from the post stream to the features layer."""
+    use_utc(spark)
+    run = stream_to_features(spark, read_stream_table(spark, folder, "post_stream"),
+                             read_table(spark, folder, "language_samples"), _lexicon(spark, folder),
+                             run_folder(spark, "stream_to_features"))
+    return read_features(spark, run.paths["features"])
+
+
+# ---------------------------------------------------------------- pipelines
+
+def _run_layers(spark: SparkSession, folder: str, until: str = "features") -> LayerRun:
+    return run_post_layers(spark, _raw(spark, folder), read_table(spark, folder, "language_samples"),
+                           _lexicon(spark, folder), run_folder(spark, "run_post_layers"), until=until)
+
+
+def _run_direct(spark: SparkSession, folder: str, until: str = "features") -> LayerRun:
+    use_utc(spark)
+    return run_direct_layers(spark, read_table(spark, folder, "canonical_posts"),
+                             read_table(spark, folder, "language_samples"), _lexicon(spark, folder),
+                             run_folder(spark, "run_direct_layers"), until=until)
+
+
+def post_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Main variant's layers written in order; the features layer as written."""
+    return read_features(spark, _run_layers(spark, folder).paths["features"])
+
+
+def direct_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct variant's layers written in order; the simple-features layer as written."""
+    return read_simple_features(spark, _run_direct(spark, folder).paths["features"])
+
+
+def publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Features registered for SQL and the five reports exported as CSV files."""
+    run = _run_layers(spark, folder)
+    return publish_reports(spark, run.paths["features"], f"{run.root}/reports")
+
+
+def landing_cutoff(raw: DataFrame, fraction: float = 0.75) -> str:
+    """A cutoff time a given fraction of the way through the landing span of ``raw``."""
+    span = raw.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
+    return (span["lo"] + (span["hi"] - span["lo"]) * fraction).isoformat()
+
+
+def features_as_of_landing(spark: SparkSession, folder: str, cutoff: str | None = None) -> DataFrame:
+    """Features as they stand once every post landed up to ``cutoff`` is in.
+
+    The layer is rebuilt from all posts landed by then and replaces the previous one, so a late
+    post reaches its own event-date partition and the tag ranks and author totals of earlier
+    posts, and nothing from an earlier cutoff lingers. The default cutoff lies three quarters of
+    the way through the landing span.
+    """
+    raw = _raw(spark, folder)
+    cutoff = cutoff or landing_cutoff(raw)
+    root = run_folder(spark, "features_as_of_landing")
+    curated = curate_posts(stage_posts(raw.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp"))),
+                           _profiles(spark, folder))
+    write_layer(feat.build_post_features(curated, _lexicon(spark, folder)), f"{root}/features",
+                ["event_date", "platform"])
+    return read_features(spark, f"{root}/features")
+
+
+def features_in_range(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None,
+                      platforms: list[str] | None = None) -> DataFrame:
+    """Feature rows of an event-date range (and optionally some platforms), reading only those partitions.
+
+    By default the range is the first 90 days of event dates.
+    """
+    run = _run_layers(spark, folder)
+    path = run.paths["features"]
+    if first is None or last is None:
+        lo = read_features(spark, path).agg(F.min("event_date")).first()[0]
+        first, last = lo.isoformat(), (lo + timedelta(days=89)).isoformat()
+    return features_for_dates(spark, path, first, last, platforms)
