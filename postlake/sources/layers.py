@@ -41,8 +41,12 @@ def read_parquet_tree(spark: SparkSession, path: str, merge: bool = False, schem
 
 
 def read_partitioned(spark: SparkSession, base: str, schema: str, merge: bool = False) -> DataFrame:
-    """A layer partitioned in ``key=value`` directories, with its partition columns and declared types."""
-    return spark.read.schema(schema).option("basePath", base).option("mergeSchema", merge).parquet(base)
+    """A layer partitioned in ``key=value`` directories, with its partition columns and declared types.
+
+    Columns come back in the declared order (Spark would put partition columns last).
+    """
+    df = spark.read.schema(schema).option("basePath", base).option("mergeSchema", merge).parquet(base)
+    return df.select(*struct_of(schema).fieldNames())
 
 
 def path_value(key: str) -> Column:
@@ -68,6 +72,15 @@ def recover_partition_columns(df: DataFrame, ddl: str, date_fallback: str | None
     return conform(df.withColumns(recovered) if recovered else df, ddl)
 
 
+def read_merged_layer(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A layer whose files carry different optional columns, read as one table of schema ``ddl``.
+
+    Files are found recursively and their schemas merged; a column missing from a file is NULL
+    for its rows, and partition columns are recovered from the paths.
+    """
+    return recover_partition_columns(read_parquet_tree(spark, path, merge=True), ddl, date_fallback=None)
+
+
 def write_layer(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:
     """Replace the whole layer at ``path``, partitioned by ``keys``.
 
