@@ -23,7 +23,7 @@ MIN_CHARS = 10
 UNKNOWN = "unknown"
 # Log-probabilities are summed as integers in units of 1e-9.
 SCORE_SCALE = 1e9
-# Profiles up to this many rows are broadcast to the scoring join; larger ones are shuffled.
+# Profiles of up to this many distinct grams are broadcast to the scoring join; larger ones are shuffled.
 BROADCAST_PROFILE_ROWS = 2_000_000
 
 
@@ -90,10 +90,11 @@ def detect_language(df: DataFrame, profiles: DataFrame, text_col: str, key_col:
     base_col = F.lit(None).cast("long")
     for lang, value in base.items():
         base_col = F.when(F.col("lang") == lang, F.lit(value)).otherwise(base_col)
-    gains = profiles.select(
-        "gram", "lang",
-        (F.round(F.col("weight") * SCORE_SCALE).cast("long") - base_col).alias("gain"))
-    if sum(rows for _, _, rows in languages) <= BROADCAST_PROFILE_ROWS:
+    gain = F.round(F.col("weight") * SCORE_SCALE).cast("long") - base_col
+    # One row per gram with one gain column per language, so each trigram of a text joins one row.
+    gains = profiles.groupBy("gram").agg(
+        *[F.sum(F.when(F.col("lang") == lang, gain)).alias(f"_w{i}") for i, (lang, _, _) in enumerate(languages)])
+    if vocabulary <= BROADCAST_PROFILE_ROWS:
         gains = F.broadcast(gains)
 
     text = F.col(text_col)
@@ -102,8 +103,7 @@ def detect_language(df: DataFrame, profiles: DataFrame, text_col: str, key_col:
     grams = eligible.select("_key", (F.size("_c") - 2).alias("_n"), F.explode(trigrams(F.col("_c"))).alias("gram"))
     scored = grams.join(gains, "gram", "left").groupBy("_key").agg(
         F.max("_n").alias("_n"),
-        *[F.sum(F.when(F.col("lang") == lang, F.col("gain"))).alias(f"_g{i}") for i, (lang, _, _) in
-          enumerate(languages)],
+        *[F.sum(f"_w{i}").alias(f"_g{i}") for i in range(len(languages))],
     )
     candidates = [
         F.struct(

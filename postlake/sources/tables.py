@@ -4,10 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake.session import checkpoint_root
+
+# Tables whose rows carry long texts and feed the row functions; the others are small lookups.
+ROW_HEAVY = {"raw_posts", "post_stream", "canonical_posts", "language_samples"}
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores over all cores.
+
+    A small file with one row group scans as one task, and Spark pushes filters through a
+    repartition, so the text work of staging would still run on one core. Such an input is
+    repartitioned and checkpointed to the shared checkpoint folder, which fixes the spread.
+    Inputs with enough splits (any large table) are returned unchanged and pay nothing.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    checkpoint_root(spark)
+    return df.repartition(cores).checkpoint()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table ``name`` of ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Table ``name`` of ``folder``; a row-heavy table with too few splits is spread over the cluster."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark, df) if name in ROW_HEAVY else df
 
 
 def table_path(folder: str, name: str) -> str:

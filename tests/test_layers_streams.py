@@ -18,8 +18,8 @@ NOT_FIXED = ["ingestion_timestamp"]
 
 
 def tables(spark, folder):
-    read = lambda name: spark.read.parquet(f"{folder}/{name}.parquet")
-    return read("raw_posts"), read("language_samples"), read("offensive_terms")
+    return tuple(spark.read.parquet(f"{folder}/{name}.parquet")
+                 for name in ("raw_posts", "language_samples", "offensive_terms"))
 
 
 def test_post_layers_equal_direct_computation_and_rerun(spark, tiny, scratch):
