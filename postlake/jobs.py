@@ -471,3 +471,9 @@ def features_in_range(spark: SparkSession, folder: str, first: str | None = None
         lo = read_features(spark, path).agg(F.min("event_date")).first()[0]
         first, last = lo.isoformat(), (lo + timedelta(days=89)).isoformat()
     return features_for_dates(spark, path, first, last, platforms)
+
+
+def content_length_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement and toxicity per platform by band of cleaned-text length."""
+    curated = curated_posts(spark, folder)
+    return reports.content_length_engagement(feat.build_post_features(curated, _lexicon(spark, folder)), curated)

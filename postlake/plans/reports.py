@@ -132,3 +132,24 @@ def content_type_engagement(features: DataFrame, curated: DataFrame) -> DataFram
 def sponsored_verified_engagement(features: DataFrame, curated: DataFrame) -> DataFrame:
     """Instagram engagement and virality for sponsored vs organic posts and verified vs other accounts."""
     return _instagram_breakdown(features, curated, ["es_patrocinado", "cuenta_verificada"])
+
+
+# Bands of cleaned-text length, in characters: (label, lower bound inclusive).
+LENGTH_BANDS = [("3-49", 3), ("50-99", 50), ("100-279", 100), ("280-999", 280), ("1000+", 1000)]
+
+
+def content_length_engagement(features: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per platform and band of cleaned-text length: posts, mean engagement %, trending posts, mean toxicity.
+
+    Shows whether long posts engage differently from short ones on each platform.
+    """
+    band = F.lit(None).cast("string")
+    for label, lower in LENGTH_BANDS:
+        band = F.when(F.col("text_length") >= lower, F.lit(label)).otherwise(band)
+    lengths = curated.select("post_id", band.alias("length_band"))
+    return features.join(lengths, "post_id", "left").groupBy("platform", "length_band").agg(
+        F.count(F.lit(1)).alias("posts"),
+        _pct("engagement_rate").alias("avg_engagement_pct"),
+        _flagged("is_trending").alias("trending_posts"),
+        F.round(F.avg("toxicity_score"), 4).alias("avg_toxicity"),
+    ).orderBy("platform", "length_band")

@@ -139,3 +139,11 @@ def test_simple_features_group_missing_authors(spark, curated):
     df = curated.withColumn("user_id", F.when(F.col("post_id").isin("p4", "p5"), F.lit(None)).otherwise("user_id"))
     got = by_id(feat.build_simple_features(df, lexicon), ["total_posts_by_user", "active_days"])
     assert got["p4"] == (2, 2) and got["p1"] == (3, 2)
+
+
+def test_content_length_bands(spark, curated):
+    lexicon = spark.createDataFrame([("zzz", "en")], "term string, lang string")
+    lengths = curated.withColumn("text_length", F.when(F.col("post_id") == "p1", 1200).otherwise(F.lit(60)))
+    rows = {(r["platform"], r["length_band"]): r["posts"] for r in reports.content_length_engagement(
+        feat.build_post_features(curated, lexicon), lengths).collect()}
+    assert rows == {("instagram", "1000+"): 1, ("instagram", "50-99"): 2, ("x", "50-99"): 1, ("reddit", "50-99"): 1}
