@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 TRENDING_THRESHOLDS: dict[str, float] = {"instagram": 0.06, "x": 0.01, "reddit": 0.30}
 DEFAULT_TRENDING_THRESHOLD = 0.06
 
-# The original jobs matched thresholds against capitalized names after lower-casing the
+# The legacy jobs matched thresholds against capitalized names after lower-casing the
 # platform, so every post got the default. An empty mapping reproduces that.
 LEGACY_TRENDING_THRESHOLDS: dict[str, float] = {}
 

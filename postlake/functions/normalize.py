@@ -17,7 +17,7 @@ COUNTER_ALIASES: dict[str, list[str]] = {
     "saves": ["guardados"],
 }
 
-# The original jobs' mapping on mixed input: the first alias present in the input's columns
+# The legacy jobs' mapping on mixed input: the first alias present in the input's columns
 # claims a counter for every row, which on the full raw union is always the first alias.
 LEGACY_COUNTER_ALIASES: dict[str, list[str]] = {name: aliases[:1] for name, aliases in COUNTER_ALIASES.items()}
 

@@ -236,7 +236,7 @@ def platform_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def platform_trends_legacy(spark: SparkSession, folder: str) -> DataFrame:
-    """The platform report as the original jobs compute it on mixed input."""
+    """The platform report as the legacy jobs computed it on mixed input."""
     use_utc(spark)
     staged = stage_posts(_raw(spark, folder), aliases=LEGACY_COUNTER_ALIASES)
     curated = curate_posts(staged, _profiles(spark, folder))

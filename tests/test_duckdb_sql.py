@@ -1,4 +1,4 @@
-"""Jobs compared with their DuckDB reference SQL over the same tables (order-insensitive)."""
+"""Jobs compared with their DuckDB SQL over the same tables (order-insensitive)."""
 
 import datetime as dt
 import decimal
@@ -7,24 +7,24 @@ import os
 import duckdb
 import pytest
 
-from postlake import jobs, reference_sql
+from postlake import jobs, duckdb_sql
 
 TABLES = ["raw_posts", "canonical_posts", "post_stream", "language_samples", "offensive_terms"]
 
 CASES = {
-    "unify_post_content": (jobs.unify_post_content, reference_sql.UNIFIED_POST_CONTENT_SQL),
-    "normalize_post_authors": (jobs.normalize_post_authors, reference_sql.AUTHOR_USER_IDS_SQL),
-    "clean_post_text": (jobs.clean_post_text, reference_sql.CLEANED_POST_TEXT_SQL),
-    "collapse_post_whitespace": (jobs.collapse_post_whitespace, reference_sql.COLLAPSED_CANONICAL_CONTENT_SQL),
-    "harmonize_post_counters": (jobs.harmonize_post_counters, reference_sql.HARMONIZED_COUNTERS_SQL),
-    "resolve_post_hashtags": (jobs.resolve_post_hashtags, reference_sql.RESOLVED_HASHTAGS_SQL),
-    "resolve_post_mentions": (jobs.resolve_post_mentions, reference_sql.RESOLVED_MENTIONS_SQL),
-    "parse_event_times": (jobs.parse_event_times, reference_sql.EVENT_TIMES_SQL),
-    "stage_raw_posts": (jobs.stage_raw_posts, reference_sql.STAGED_POSTS_SQL),
-    "validate_raw_posts": (jobs.validate_raw, reference_sql.RAW_RULE_VIOLATIONS_SQL),
-    "quarantine_raw_posts": (jobs.quarantine_raw, reference_sql.QUARANTINED_RAW_ROWS_SQL),
-    "duplicate_post_audit": (jobs.duplicate_audit, reference_sql.RAW_REPEATS_PER_PLATFORM_SQL),
-    "partitions_touched_by_landing": (jobs.partitions_touched, reference_sql.LANDING_PARTITION_SPREAD_SQL),
+    "unify_post_content": (jobs.unify_post_content, duckdb_sql.UNIFIED_POST_CONTENT_SQL),
+    "normalize_post_authors": (jobs.normalize_post_authors, duckdb_sql.AUTHOR_USER_IDS_SQL),
+    "clean_post_text": (jobs.clean_post_text, duckdb_sql.CLEANED_POST_TEXT_SQL),
+    "collapse_post_whitespace": (jobs.collapse_post_whitespace, duckdb_sql.COLLAPSED_CANONICAL_CONTENT_SQL),
+    "harmonize_post_counters": (jobs.harmonize_post_counters, duckdb_sql.HARMONIZED_COUNTERS_SQL),
+    "resolve_post_hashtags": (jobs.resolve_post_hashtags, duckdb_sql.RESOLVED_HASHTAGS_SQL),
+    "resolve_post_mentions": (jobs.resolve_post_mentions, duckdb_sql.RESOLVED_MENTIONS_SQL),
+    "parse_event_times": (jobs.parse_event_times, duckdb_sql.EVENT_TIMES_SQL),
+    "stage_raw_posts": (jobs.stage_raw_posts, duckdb_sql.STAGED_POSTS_SQL),
+    "validate_raw_posts": (jobs.validate_raw, duckdb_sql.RAW_RULE_VIOLATIONS_SQL),
+    "quarantine_raw_posts": (jobs.quarantine_raw, duckdb_sql.QUARANTINED_RAW_ROWS_SQL),
+    "duplicate_post_audit": (jobs.duplicate_audit, duckdb_sql.RAW_REPEATS_PER_PLATFORM_SQL),
+    "partitions_touched_by_landing": (jobs.partitions_touched, duckdb_sql.LANDING_PARTITION_SPREAD_SQL),
 }
 
 
@@ -56,7 +56,7 @@ def duck(folder, sql):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_dir, name, scale):
+def test_job_matches_duckdb_sql(spark, data_dir, name, scale):
     folder = os.path.join(data_dir, scale)
     job, sql = CASES[name]
     df = job(spark, folder)

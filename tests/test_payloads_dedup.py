@@ -10,6 +10,7 @@ from postlake.sources.payloads import parse_posts, split_payload, split_payloads
 
 
 def test_split_payload_cases():
+    # Payload texts made up for the test, including deliberately broken JSON.
     assert [f[1] for f in split_payload('{"a":1}{"b":"}{"}')] == ['{"a":1}', '{"b":"}{"}']
     cut = split_payload('{"a":1}\n{"b":2')
     assert [(f[1], f[2], f[3]) for f in cut] == [('{"a":1}', True, None), ('{"b":2', False, "not_json")]
@@ -30,6 +31,7 @@ def test_array_posts_are_numbered_in_text_order():
 
 
 def test_parse_counter_drift_and_escaping(spark):
+    # Payloads made up for the test, with drifted field types and a deliberately cut-off object.
     payloads = [
         (1, '{"id":"p1","likes":"12","upvotes":12.7,"seguidores":-3.9,"alcance":"x","texto":"caf\\u00e9"}'),
         (2, '{\n  "id": "p1",\n  "likes": "12",\n  "upvotes": 12.7,\n  "seguidores": -3.9, "alcance": "x", '

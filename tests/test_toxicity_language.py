@@ -11,6 +11,7 @@ LEXICON = [("idiot", "en"), ("tonto", "es"), ("estúpido", "es")]
 
 @pytest.fixture()
 def posts(spark):
+    # Abusive posts made up for the test.
     rows = [
         ("a", "you idiot " + " ".join(["w"] * 8)),           # 1 of 10 tokens
         ("b", "you idiot " + " ".join(["w"] * 9)),           # 1 of 11 tokens
