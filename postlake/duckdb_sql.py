@@ -36,10 +36,13 @@ _ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def _event_time(t: str) -> str:
-    """SQL of the event-time parser applied to the expression ``t``: a UTC timestamp or NULL."""
+    """SQL of the event-time parser applied to the expression ``t``: an instant (TIMESTAMPTZ) or NULL."""
     zoned = f"CASE WHEN regexp_matches({t}, '{_ZONE}') THEN {t} ELSE {t} || 'Z' END"
-    return (f"CASE WHEN regexp_full_match({t}, '{_ISO_TIME}') "
-            f"THEN (try_cast({zoned} AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END")
+    return f"CASE WHEN regexp_full_match({t}, '{_ISO_TIME}') THEN try_cast({zoned} AS TIMESTAMPTZ) END"
+
+
+def _utc_date(ts: str) -> str:
+    return f"CAST(({ts} AT TIME ZONE 'UTC') AS DATE)"
 
 
 def _words_after(sign: str, text: str) -> str:
@@ -100,8 +103,8 @@ FROM (SELECT id, {_resolved('menciones', '@', _CONTENT)} AS tags FROM raw_posts)
 """
 
 EVENT_TIMES_SQL = f"""
-SELECT id, "timestamp", ts AS event_timestamp, CAST(ts AS DATE) AS event_date,
-       CAST(hour(ts) AS INTEGER) AS hour_of_day
+SELECT id, "timestamp", ts AS event_timestamp, {_utc_date('ts')} AS event_date,
+       CAST(hour(ts AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day
 FROM (SELECT id, "timestamp", {_event_time('"timestamp"')} AS ts FROM raw_posts)
 """
 
@@ -177,7 +180,7 @@ FROM ids LEFT JOIN rows_ ON ids._platform IS NOT DISTINCT FROM rows_._platform
 """
 
 LANDING_PARTITION_SPREAD_SQL = f"""
-SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_date, CAST(_ts AS DATE) AS event_date,
+SELECT {_utc_date('landed_at')} AS landed_date, {_utc_date('_ts')} AS event_date,
        _platform AS platform, count(*) AS posts
 FROM ({_CHECKED})
 WHERE id IS NOT NULL AND _clean IS NOT NULL AND length(_clean) > 2 AND _ts IS NOT NULL

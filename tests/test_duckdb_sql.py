@@ -48,7 +48,7 @@ def rows(values):
 
 def duck(folder, sql):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/Bogota'")  # results must not depend on the session zone
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con.execute(sql).fetchall(), [d[0] for d in con.description]
