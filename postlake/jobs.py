@@ -28,7 +28,7 @@ from postlake.operators.language import fit_language_profiles, language_detector
 from postlake.operators.staging import stage_posts, with_raw_columns
 from postlake.operators.toxicity import censor_profanity, score_toxicity
 from postlake.operators.users import cross_platform_authors, user_activity
-from postlake.plans import reports
+from postlake.plans import pipeline, reports
 from postlake.operators import approx, audit
 from postlake.plans.pipeline import LayerRun, features_for_dates, publish_reports, read_features
 from postlake.plans.pipeline import read_simple_features, run_direct_layers, run_post_layers
@@ -444,19 +444,12 @@ def landing_cutoff(raw: DataFrame, fraction: float = 0.75) -> str:
 def features_as_of_landing(spark: SparkSession, folder: str, cutoff: str | None = None) -> DataFrame:
     """Features as they stand once every post landed up to ``cutoff`` is in.
 
-    The layer is rebuilt from all posts landed by then and replaces the previous one, so a late
-    post reaches its own event-date partition and the tag ranks and author totals of earlier
-    posts, and nothing from an earlier cutoff lingers. The default cutoff lies three quarters of
-    the way through the landing span.
+    The default cutoff lies three quarters of the way through the landing span.
     """
     raw = _raw(spark, folder)
-    cutoff = cutoff or landing_cutoff(raw)
-    root = run_folder(spark, "features_as_of_landing")
-    curated = curate_posts(stage_posts(raw.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp"))),
-                           _profiles(spark, folder))
-    write_layer(feat.build_post_features(curated, _lexicon(spark, folder)), f"{root}/features",
-                ["event_date", "platform"])
-    return read_features(spark, f"{root}/features")
+    return pipeline.features_as_of_landing(
+        spark, raw, read_table(spark, folder, "language_samples"), _lexicon(spark, folder),
+        cutoff or landing_cutoff(raw), f"{run_folder(spark, 'features_as_of_landing')}/features")
 
 
 def features_in_range(spark: SparkSession, folder: str, first: str | None = None, last: str | None = None,

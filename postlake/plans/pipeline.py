@@ -135,6 +135,21 @@ def features_for_dates(spark: SparkSession, path: str, first: str, last: str,
     return df
 
 
+def features_as_of_landing(spark: SparkSession, raw: DataFrame, samples: DataFrame, lexicon: DataFrame,
+                           cutoff: str, path: str) -> DataFrame:
+    """Features as they stand once every post landed at or before ``cutoff`` is in, written at ``path``.
+
+    The layer is rebuilt from all posts landed by then and replaces the previous one, so a late
+    post reaches its own event-date partition and the tag ranks and author totals of earlier
+    posts, and nothing from an earlier cutoff lingers. Rows landed later have no influence.
+    """
+    use_utc(spark)
+    landed = raw.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp"))
+    curated = curate_posts(stage_posts(landed), fit_language_profiles(samples))
+    write_layer(build_post_features(curated, lexicon), path, DATE_PLATFORM)
+    return read_features(spark, path)
+
+
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "platform_trends": reports.platform_trends,
     "hashtag_rank_summary": reports.hashtag_rank_summary,

@@ -13,7 +13,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,3 +132,15 @@ def parse_posts(split: DataFrame, keep: tuple[str, ...] = ("seq_no", "arrived_at
             )
         cols.append(typed.alias(f.name))
     return parsed.select(*keep, "object_index", *cols)
+
+
+def read_concatenated_json(spark: SparkSession, path: str) -> DataFrame:
+    """Raw posts from files holding JSON objects back to back with no delimiter, found recursively.
+
+    Each file is read whole (a landed buffer of a minute or so), cut into values like a stream
+    payload and parsed; ``source_file`` and ``object_index`` say where each post came from.
+    Fragments that hold no post are dropped here; ``split_payloads`` keeps them for quarantine.
+    """
+    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+             .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("payload")))
+    return parse_posts(split_payloads(files), keep=("source_file",))

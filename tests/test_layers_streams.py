@@ -125,3 +125,19 @@ def test_features_schema_is_declared(spark, tiny, scratch):
     run = run_post_layers(spark, raw, samples, lexicon, f"{scratch}/out2")
     assert read_partitioned(spark, run.paths["features"], FEATURES_DDL).schema.simpleString() == \
         read_features(spark, run.paths["features"]).schema.simpleString()
+
+
+def test_features_as_of_landing_absorbs_late_posts(spark, tiny, scratch):
+    from postlake.jobs import landing_cutoff
+    from postlake.plans.pipeline import features_as_of_landing
+
+    raw, samples, lexicon = tables(spark, tiny)
+    early, late = landing_cutoff(raw, 0.5), landing_cutoff(raw, 1.0)
+    path = f"{scratch}/asof"
+    first = features_as_of_landing(spark, raw, samples, lexicon, early, path).count()
+    again = sorted(features_as_of_landing(spark, raw, samples, lexicon, late, path).drop(*NOT_FIXED).collect())
+    fresh = features_as_of_landing(spark, raw, samples, lexicon, late, f"{scratch}/fresh").drop(*NOT_FIXED)
+    assert first <= len(again)
+    assert again == sorted(fresh.collect())
+    full = build_post_features(curate_posts(stage_posts(raw), fit_language_profiles(samples)), lexicon)
+    assert again == sorted(full.drop(*NOT_FIXED).collect())
