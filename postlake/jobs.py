@@ -9,7 +9,7 @@ session's checkpoint root.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -436,9 +436,11 @@ def publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_cutoff(raw: DataFrame, fraction: float = 0.75) -> str:
-    """A cutoff time a given fraction of the way through the landing span of ``raw``."""
-    span = raw.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
-    return (span["lo"] + (span["hi"] - span["lo"]) * fraction).isoformat()
+    """A cutoff time (ISO text with offset) a given fraction of the way through the landing span of ``raw``."""
+    micros_landed = F.unix_micros("landed_at")
+    span = raw.agg(F.min(micros_landed).alias("lo"), F.max(micros_landed).alias("hi")).first()
+    micros = span["lo"] + int((span["hi"] - span["lo"]) * fraction)
+    return datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc).isoformat()
 
 
 def features_as_of_landing(spark: SparkSession, folder: str, cutoff: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.text import WHITE_SPACE, trim_white_space
+from postlake.session import checkpoint_root
 
 # Texts with this many characters or fewer, after trimming, are labelled unknown.
 MIN_CHARS = 10
@@ -59,10 +60,14 @@ def fit_language_profiles(samples: DataFrame, text_col: str = "text", lang_col:
     vocabulary = counts.select(F.count_distinct("gram")).first()[0]
     # One row per language label: bounded by the label set, so it is broadcast.
     totals = counts.groupBy("lang").agg(F.sum("gram_count").alias("_n"))
-    return counts.join(F.broadcast(totals), "lang").select(
+    profiles = counts.join(F.broadcast(totals), "lang").select(
         "lang", "gram", "gram_count",
         F.log((F.col("gram_count") + 1) / (F.col("_n") + F.lit(vocabulary))).alias("weight"),
     )
+    # The model is read several times (language table, vocabulary, scoring join); checkpointing
+    # it to the shared checkpoint folder computes it once and cuts its lineage.
+    checkpoint_root(samples.sparkSession)
+    return profiles.checkpoint()
 
 
 def _language_table(profiles: DataFrame) -> tuple[list[tuple[str, int, int]], int]:
