@@ -103,9 +103,12 @@ def detect_language(df: DataFrame, profiles: DataFrame, text_col: str, key_col:
         gains = F.broadcast(gains)
 
     text = F.col(text_col)
-    eligible = df.where(F.length(trim_white_space(text)) > MIN_CHARS).select(
+    chars = df.where(F.length(trim_white_space(text)) > MIN_CHARS).select(
         F.col(key_col).alias("_key"), code_points(gram_text(text)).alias("_c"))
-    grams = eligible.select("_key", (F.size("_c") - 2).alias("_n"), F.explode(trigrams(F.col("_c"))).alias("gram"))
+    # The trigram count is taken before the explode, so exploded rows carry only the key and
+    # the count, never the text's whole code-point array.
+    eligible = chars.select("_key", "_c", (F.size("_c") - 2).alias("_n"))
+    grams = eligible.select("_key", "_n", F.explode(trigrams(F.col("_c"))).alias("gram"))
     scored = grams.join(gains, "gram", "left").groupBy("_key").agg(
         F.max("_n").alias("_n"),
         *[F.sum(f"_w{i}").alias(f"_g{i}") for i in range(len(languages))],
