@@ -75,10 +75,13 @@ def _language_table(profiles: DataFrame) -> tuple[list[tuple[str, int, int]], in
 
     The list has one entry per language label, so collecting it is bounded by the label set.
     """
-    rows = profiles.groupBy("lang").agg(
-        F.sum("gram_count").alias("n"), F.count(F.lit(1)).alias("rows")).orderBy("lang").collect()
-    vocabulary = profiles.select(F.count_distinct("gram")).first()[0]
-    return [(r["lang"], int(r["n"]), int(r["rows"])) for r in rows], int(vocabulary)
+    per_lang = profiles.groupBy("lang").agg(F.sum("gram_count").alias("n"), F.count(F.lit(1)).alias("rows"))
+    # The vocabulary size rides along as a row without a language, so one action fetches both.
+    vocabulary = profiles.agg(F.lit(None).cast("string").alias("lang"), F.count_distinct("gram").alias("n"),
+                              F.lit(0).cast("long").alias("rows"))
+    rows = per_lang.unionByName(vocabulary).collect()
+    languages = sorted((r["lang"], int(r["n"]), int(r["rows"])) for r in rows if r["lang"] is not None)
+    return languages, int(next(r["n"] for r in rows if r["lang"] is None))
 
 
 def detect_language(df: DataFrame, profiles: DataFrame, text_col: str, key_col: str,

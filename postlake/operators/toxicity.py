@@ -15,15 +15,15 @@ from postlake.functions.text import letter_runs, tokens
 
 # Lexicons up to this many terms are inlined as a literal array.
 INLINE_TERMS = 10_000
-# Scores above this flag the post as toxic; a score of exactly one token in ten counts.
+# Scores at or above this flag the post as toxic, so exactly one offensive token in ten counts.
 TOXIC_THRESHOLD = 0.1
 
 
 def _terms(lexicon: DataFrame, term_col: str) -> tuple[list[str] | None, DataFrame]:
     terms = lexicon.select(F.col(term_col).alias("term")).where(F.col("term").isNotNull()).distinct()
-    if terms.count() <= INLINE_TERMS:
-        return sorted(r["term"] for r in terms.collect()), terms
-    return None, terms
+    # One action fetches at most one term more than can be inlined, which settles the size check.
+    head = [r["term"] for r in terms.limit(INLINE_TERMS + 1).collect()]
+    return (sorted(head) if len(head) <= INLINE_TERMS else None), terms
 
 
 def _score(offensive: Column, n_tokens: Column) -> Column:
