@@ -35,7 +35,7 @@ from postlake.plans.pipeline import read_simple_features, run_direct_layers, run
 from postlake.plans.stream_flow import STAGED_RECORD_DDL, stream_to_features
 from postlake.schemas import CANONICAL_CURATED_DDL, CURATED_DDL, STAGING_DDL
 from postlake.session import run_folder, use_utc
-from postlake.sources.layers import read_partitioned, write_layer
+from postlake.sources.layers import read_partitioned
 from postlake.sources.payloads import fragments, parse_posts, quarantined_fragments, split_payloads
 from postlake.sources.tables import read_table
 from postlake.streaming.landing import await_all, land_post_stream, read_landed, read_stream_table, stage_stream

@@ -9,7 +9,7 @@ from postlake.functions.normalize import normalize_platform
 from postlake.functions.text import collapse_whitespace
 from postlake.functions.times import event_date, parse_event_time
 from postlake.operators.language import detect_language
-from postlake.schemas import CANONICAL_CURATED_DDL, CANONICAL_POST_DDL, CURATED_DDL, conform, struct_of
+from postlake.schemas import CANONICAL_CURATED_DDL, CANONICAL_POST_DDL, CURATED_DDL, conform
 
 
 def dedup_latest(df: DataFrame, keys: list[str] | None = None, order_by: str = "timestamp",
@@ -87,7 +87,3 @@ def curate_canonical_posts(canonical: DataFrame, profiles: DataFrame) -> DataFra
     )
     labelled = detect_language(curated, profiles, text_col="content", key_col="post_id")
     return conform(labelled, CANONICAL_CURATED_DDL)
-
-
-def curated_columns() -> list[str]:
-    return struct_of(CURATED_DDL).fieldNames()

@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.schemas import LANDING_DDL, RAW_POST_DDL, conform, struct_of
+from postlake.schemas import RAW_POST_DDL, conform, struct_of
 
 # Timestamps in JSON files keep microseconds and an explicit offset.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
-def raw_post_schema(with_landing: bool = False) -> str:
-    return f"{RAW_POST_DDL}, {LANDING_DDL}" if with_landing else RAW_POST_DDL
-
-
 def read_json_documents(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Raw posts where each file is one JSON document (or array of documents), found recursively."""
     return (spark.read.schema(schema or RAW_POST_DDL).option("multiLine", True)

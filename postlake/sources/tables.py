@@ -29,7 +29,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``; a row-heavy table with too few splits is spread over the cluster."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return spread(spark, df) if name in ROW_HEAVY else df
-
-
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
