@@ -9,6 +9,7 @@ session's checkpoint root.
 
 from __future__ import annotations
 
+import weakref
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ from postlake.schemas import CANONICAL_CURATED_DDL, CURATED_DDL, STAGING_DDL
 from postlake.session import run_folder, use_utc
 from postlake.sources.layers import read_partitioned
 from postlake.sources.payloads import fragments, parse_posts, quarantined_fragments, split_payloads
-from postlake.sources.tables import read_table
+from postlake.sources.tables import file_state, read_table, table_path
 from postlake.streaming.landing import await_all, land_post_stream, read_landed, read_stream_table, stage_stream
 
 
@@ -48,8 +49,18 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_posts")
 
 
+# Fitted language profiles per session, keyed by the state of the samples files. The model is a
+# pure function of the samples table, so the queries of one session fit it once and share the
+# checkpointed result; a samples file that changes size or modification time is fitted again.
+_fitted_profiles: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_language_profiles(read_table(spark, folder, "language_samples"))
+    state = file_state(spark, table_path(folder, "language_samples"))
+    fitted = _fitted_profiles.setdefault(spark, {})
+    if state not in fitted:
+        fitted[state] = fit_language_profiles(read_table(spark, folder, "language_samples"))
+    return fitted[state]
 
 
 def _lexicon(spark: SparkSession, folder: str) -> DataFrame:

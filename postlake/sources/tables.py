@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.session import checkpoint_root
@@ -25,7 +27,30 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.repartition(cores).checkpoint()
 
 
+# Spread copies per session, keyed by the state of the source files, so the queries of one session
+# spread a small input once; a file that changes size or modification time is spread again.
+_spread_copies: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def file_state(spark: SparkSession, path: str) -> tuple:
+    """(path, modification time, length) of every file under ``path``: a listing, no content read."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+               .select("path", "modificationTime", "length"))
+    return tuple(sorted((r[0], str(r[1]), r[2]) for r in listing.collect()))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``; a row-heavy table with too few splits is spread over the cluster."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(spark, df) if name in ROW_HEAVY else df
+    path = table_path(folder, name)
+    df = spark.read.parquet(path)
+    if name not in ROW_HEAVY or df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return df
+    copies = _spread_copies.setdefault(spark, {})
+    state = file_state(spark, path)
+    if state not in copies:
+        copies[state] = spread(spark, df)
+    return copies[state]

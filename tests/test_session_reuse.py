@@ -1,0 +1,34 @@
+"""Fitted profiles and spread inputs are shared by the queries of one session until a file changes."""
+
+from postlake import jobs
+from postlake.sources.tables import read_table
+
+
+def _write_samples(spark, folder, rows):
+    spark.createDataFrame(rows, "text string, lang string").coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/language_samples.parquet")
+
+
+def test_profiles_are_fitted_once_until_the_samples_change(spark, tmp_path):
+    folder = str(tmp_path)
+    _write_samples(spark, folder, [("the quick brown fox jumps", "en"), ("el rapido zorro marron salta", "es")])
+    first = jobs._profiles(spark, folder)
+    assert jobs._profiles(spark, folder) is first
+    before = sorted(first.select("lang").distinct().toPandas()["lang"])
+    _write_samples(spark, folder, [("der schnelle braune fuchs springt", "de"), ("le renard brun rapide", "fr"),
+                                   ("the lazy dog sleeps all day", "en")])
+    refitted = jobs._profiles(spark, folder)
+    assert refitted is not first
+    assert before == ["en", "es"]
+    assert sorted(refitted.select("lang").distinct().toPandas()["lang"]) == ["de", "en", "fr"]
+
+
+def test_spread_input_is_reused_and_keeps_every_row(spark, tmp_path):
+    folder = str(tmp_path)
+    _write_samples(spark, folder, [(f"text {i}", "en") for i in range(50)] + [(None, None), ("text 1", "en")])
+    once = read_table(spark, folder, "language_samples")
+    assert read_table(spark, folder, "language_samples") is once
+    assert once.count() == 52
+    _write_samples(spark, folder, [("only row", "en")])
+    again = read_table(spark, folder, "language_samples")
+    assert again is not once and again.count() == 1
