@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from postlake.llm.wordstream import PUNCTUATION, characters_before, constants, find_words, mix, pieces, text_bytes
+from postlake.llm.wordstream import ALPHANUMERIC, characters_before, constants, find_words, mix, pieces, text_bytes
 
 LEAST_WORDS = 8
 BLOCK_ITEMS = 20_000
-STARTS = 8  # words of an item from which a walk begins
-WALKS = 6  # random walks from each of them
-SAMPLES = 2  # places compared besides the first word
-WINDOWS = (4, 8, 16, 32)  # steps of a walk: the largest that fits the rest of the item
+STARTS = 6  # words of an item from which a walk begins
+WALKS = 5  # random walks from each of them
+SAMPLES = 3  # places compared besides the first word
+WINDOWS = (8, 16, 32)  # steps of a walk: the largest that fits the rest of the item
 _FLAGS = 1 << 20
 
 _WALK_SEEDS = constants(5, WALKS)
@@ -37,22 +37,27 @@ _PLACES = {size: np.sort(np.random.default_rng(size).permuted(
     np.tile(np.arange(1, size), (WALKS, 1)), axis=1)[:, :SAMPLES], axis=1) for size in WINDOWS}
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, walk: int) -> np.ndarray:
+def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, walk: int, moves: np.ndarray) -> np.ndarray:
     """Keys of the random walk number ``walk`` over ``size`` steps from each of ``starts``.
 
-    Every start needs ``size`` words to its right: the walk moves at most one word a step.
+    ``moves`` holds the walk's random bits of every word (see ``walk_moves``). Every start needs
+    ``size`` words to its right: the walk moves at most one word a step.
     """
     at = starts.copy()
     keys = words[at] * _PLACE_FACTORS[0]
     sampled = {int(step): k + 1 for k, step in enumerate(_PLACES[size][walk])}
     for step in range(max(sampled) + 1):
-        word = words[at]
         if step in sampled:
-            keys += word * _PLACE_FACTORS[sampled[step]]
-        at += ((mix(word ^ _WALK_SEEDS[walk]) >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+            keys += words[at] * _PLACE_FACTORS[sampled[step]]
+        at += (moves[at] >> np.uint64(step)).astype(np.int64) & 1
     return mix(keys + np.uint64(walk))
 
 
+def walk_moves(words: np.ndarray, walk: int) -> np.ndarray:
+    """64 random bits per word: bit ``t`` tells whether the walk moves on at step ``t``."""
+    return mix(words ^ _WALK_SEEDS[walk])
+
+
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """Fewest word edits that turn ``item`` into a run of ``text``, and that run's start and end."""
 
@@ -73,7 +78,7 @@ class ItemIndex:
 
     def __init__(self, texts: list[str | None], similarity: float):
         data = text_bytes(pa.array(texts, pa.string()))
-        found = find_words(data, fold_case=True, separators=PUNCTUATION)
+        found = find_words(data, fold_case=True, kinds=ALPHANUMERIC)
         self.items = [found.hashes[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:])]
         self.allowed = [int((1 - similarity) * len(words) + 1e-9) for words in self.items]
         self.keys: dict[tuple[int, int, int], list[tuple[int, int]]] = defaultdict(list)
@@ -83,11 +88,12 @@ class ItemIndex:
                 continue
             lengths = (found.ends - found.starts)[found.bounds[item]:found.bounds[item + 1]]
             # Long words are rare ones, so few places of a text begin with them.
+            moves = [walk_moves(words, walk) for walk in range(WALKS)]
             for start in np.argsort(-lengths[:len(words) - WINDOWS[0] + 1], kind="stable")[:STARTS].tolist():
                 size = max(s for s in WINDOWS if s <= len(words) - start)
                 self.first[size][int(words[start]) % _FLAGS] = True
                 for walk in range(WALKS):
-                    key = int(walk_keys(words, np.array([start]), size, walk)[0])
+                    key = int(walk_keys(words, np.array([start]), size, walk, moves[walk])[0])
                     self.keys[size, walk, key].append((item, start))
         self.sorted = {(size, walk): np.sort(np.array([k for s, w, k in self.keys if (s, w) == (size, walk)], np.uint64))
                        for size in WINDOWS for walk in range(WALKS)}
@@ -95,13 +101,14 @@ class ItemIndex:
     def places(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """(word where an item would start, item) for each key found in ``words``; may repeat."""
         low = (words % np.uint64(_FLAGS)).astype(np.int64)
-        for size in WINDOWS:
-            starts = np.flatnonzero(self.first[size][low[:max(0, len(words) - size + 1)]])
-            for walk in range(WALKS):
+        begins = {size: np.flatnonzero(self.first[size][low[:max(0, len(words) - size + 1)]]) for size in WINDOWS}
+        for walk in range(WALKS):
+            moves = walk_moves(words, walk)
+            for size, starts in begins.items():
                 known = self.sorted[size, walk]
                 if not len(known) or not len(starts):
                     continue
-                keys = walk_keys(words, starts, size, walk)
+                keys = walk_keys(words, starts, size, walk, moves)
                 hit = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
                 for at, key in zip(starts[hit].tolist(), keys[hit].tolist()):
                     for item, start in self.keys[size, walk, key]:
@@ -127,6 +134,9 @@ class ItemIndex:
                 high = min(int(bounds[text + 1]), begin + size + 2 * slack)
                 if high - low < size - slack:
                     continue
+                known = set(words[low:high].tolist())
+                if sum(word not in known for word in self.items[item].tolist()) > slack:
+                    continue  # each missing word is an edit
                 edits, start, end = align(self.items[item], words[low:high])
                 if edits <= slack:
                     spans.append((edits, low + start, low + end))
@@ -159,7 +169,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches):
                 texts = text_bytes(piece.column("text"))
-                found = find_words(texts, fold_case=True, separators=PUNCTUATION)
+                found = find_words(texts, fold_case=True, kinds=ALPHANUMERIC)
                 rows = []
                 for text, item, start, end, edits in index.leaks(found.hashes, found.bounds):
                     low, high = texts.offsets[text], texts.offsets[text + 1]

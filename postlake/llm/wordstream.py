@@ -18,11 +18,13 @@ PIECE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so its powers can be inverted modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-SPACE = np.zeros(256, bool)
-SPACE[[0x20, *range(0x09, 0x0E)]] = True
-
-#: White space, control characters and ASCII punctuation: what is left are letters and digits.
-PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+#: Kinds of bytes. A word is a longest run of one kind; kind 0 separates words.
+BETWEEN_SPACES = np.ones(256, np.uint8)
+BETWEEN_SPACES[[0x20, *range(0x09, 0x0E)]] = 0
+#: Letters and digits only. Bytes of non-ASCII characters count as letters.
+ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)], np.uint8)
+#: Letters and digits in words of one kind, other visible characters in words of another.
+WORDS_AND_SYMBOLS = np.where(BETWEEN_SPACES == 1, 2 - ALPHANUMERIC, 0).astype(np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -82,16 +84,16 @@ def text_bytes(texts: pa.Array) -> TextBytes:
     return TextBytes(data[offsets[0]:offsets[-1]], offsets - offsets[0])
 
 
-def find_words(texts: TextBytes, fold_case: bool = False, separators: np.ndarray = SPACE) -> Words:
-    """Words between bytes marked in ``separators``; ``fold_case`` treats A-Z as a-z."""
+def find_words(texts: TextBytes, fold_case: bool = False, kinds: np.ndarray = BETWEEN_SPACES) -> Words:
+    """Runs of bytes of one kind; ``fold_case`` treats A-Z as a-z."""
     data, offsets = texts.data, texts.offsets
     n = len(data)
-    inside = np.zeros(n + 2, bool)
-    inside[1:n + 1] = ~separators[data]
-    first = np.zeros(n + 1, bool)
-    first[offsets] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | first))
+    kind = np.zeros(n + 2, np.uint8)
+    kind[1:n + 1] = kinds[data]
+    edge = kind[1:] != kind[:-1]
+    edge[offsets] = True
+    starts = np.flatnonzero(edge & (kind[1:] != 0))
+    ends = np.flatnonzero(edge & (kind[:-1] != 0))
     powers, inverse = _base_powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((_FOLDED_BYTES if fold_case else _EXACT_BYTES)[data] * powers[:n], out=sums[1:])
