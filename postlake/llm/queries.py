@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,11 @@ from postlake.llm.near_duplicates import near_duplicates
 from postlake.llm.quality_classifier import fit_quality, score_quality
 from postlake.llm.quality_rules import apply_quality_rules
 from postlake.llm.samples import remainder
+from postlake.llm.secret_scan import find_secrets
+from postlake.llm.token_output import read_token_ids, write_token_ids
 from postlake.llm.toxicity import fit_toxicity, score_toxicity
 from postlake.llm.url_filter import UrlRule, fit_urls, judge_urls, labelled_urls
+from postlake.session import run_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +89,34 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     mix = mix_sources(docs, source_weight())
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+#: The tokenizer's file in the folder that TOKENIZER_DIR names, and the id that closes a document.
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
+
+
+def token_digests(documents: DataFrame) -> DataFrame:
+    """Write the documents' token ids, read the files back, and sum up each document's ids."""
+    path = run_folder(documents.sparkSession, "token_ids")
+    write_token_ids(documents, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    return read_token_ids(documents.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of each document's token ids in the written files."""
+    return token_digests(table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: counts per kind, all spans, and a digest of the spans of the basic kinds."""
+    basic = ("assign", "access", "hex")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_secrets(table(spark, folder, "documents")).select(
+        "doc_id", *map(number_of, basic), F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"))

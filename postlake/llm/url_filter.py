@@ -77,11 +77,13 @@ def with_grams(urls: DataFrame) -> DataFrame:
     """Add ``grams``: character n-grams of host and path, digits made alike, and their hashed counts."""
     name = F.concat(F.lit("^"), "host", F.lit(" "), F.regexp_replace("path", "[0-9]+", "0"), F.lit("$"))
     urls = urls.withColumn("name", name)
-    last = lambda size: F.greatest(F.length("name") - size + 1, F.lit(1))
-    grams = F.concat(*(F.transform(F.sequence(F.lit(1), last(n)), lambda i, n=n: F.substring(F.col("name"), i, F.lit(n)))
-                       for n in GRAM_SIZES))
+
+    def grams_of(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length("name") - size + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(F.col("name"), i, F.lit(size)))
+
     return HashingTF(numFeatures=BUCKETS, binary=True, inputCol="grams", outputCol="features").transform(
-        urls.withColumn("grams", grams)).drop("name", "grams")
+        urls.withColumn("grams", F.concat(*map(grams_of, GRAM_SIZES)))).drop("name", "grams")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
