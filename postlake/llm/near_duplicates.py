@@ -140,10 +140,10 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, id_column: str
                     .select("id", "bits", "bands"), "classes")
     least = F.lit(least_estimate(threshold))
 
-    in_band = heads.select("id", F.explode("bands").alias("band"))
-    centres = in_band.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    spokes = in_band.join(centres.select("band", "a"), "band").where("id <> a").select(
-        "a", F.col("id").alias("b")).distinct()
+    in_band = heads.select("id", F.posexplode("bands").alias("k", "band"))
+    centres = in_band.groupBy("band").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = written(in_band.join(centres, "band"), "shared_bands")
+    spokes = shared.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     bits = heads.select("id", "bits")
     near = (spokes.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("of_a")), "a")
             .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("of_b")), "b")
@@ -152,10 +152,10 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, id_column: str
 
     # The centre can miss links between two others of its band: compare those that it has not joined.
     joined = connected_components(links)
-    open_bands = centres.where("n > 2").select("band")
-    grouped = (heads.join(joined, heads["id"] == joined["node"], "left")
-               .select("id", "bits", "bands", F.coalesce("component", "id").alias("part"), F.posexplode("bands").alias("k", "band"))
-               .join(open_bands, "band", "left_semi"))
+    parted = shared.where("n > 2").join(joined, F.col("id") == F.col("node"), "left").select(
+        "id", "k", "band", F.coalesce("component", "id").alias("part"))
+    open_bands = parted.groupBy("band").agg(F.min("part").alias("first"), F.max("part").alias("last")).where("first < last")
+    grouped = written(parted.join(open_bands.select("band"), "band"), "open_bands").join(heads, "id")
     a, b = grouped.alias("x"), grouped.alias("y")
     first_shared = ~F.exists(F.sequence(F.lit(0), F.col("x.k")),
                              lambda i: (i < F.col("x.k")) & (F.get("x.bands", i) == F.get("y.bands", i)))
