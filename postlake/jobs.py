@@ -9,7 +9,7 @@ session's checkpoint root.
 
 from __future__ import annotations
 
-import weakref
+import logging
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +36,9 @@ from postlake.plans.pipeline import read_simple_features, run_direct_layers, run
 from postlake.plans.stream_flow import STAGED_RECORD_DDL, stream_to_features
 from postlake.schemas import CANONICAL_CURATED_DDL, CURATED_DDL, STAGING_DDL
 from postlake.session import run_folder, use_utc
-from postlake.sources.layers import read_partitioned
+from postlake.sources.layers import export_csv, read_csv_report, read_partitioned
 from postlake.sources.payloads import fragments, parse_posts, quarantined_fragments, split_payloads
-from postlake.sources.tables import file_state, read_table, table_path
+from postlake.sources.tables import read_table
 from postlake.streaming.landing import await_all, land_post_stream, read_landed, read_stream_table, stage_stream
 
 
@@ -49,18 +49,8 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_posts")
 
 
-# Fitted language profiles per session, keyed by the state of the samples files. The model is a
-# pure function of the samples table, so the queries of one session fit it once and share the
-# checkpointed result; a samples file that changes size or modification time is fitted again.
-_fitted_profiles: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
-
-
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    state = file_state(spark, table_path(folder, "language_samples"))
-    fitted = _fitted_profiles.setdefault(spark, {})
-    if state not in fitted:
-        fitted[state] = fit_language_profiles(read_table(spark, folder, "language_samples"))
-    return fitted[state]
+    return fit_language_profiles(read_table(spark, folder, "language_samples"))
 
 
 def _lexicon(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,8 +138,14 @@ def parse_event_times(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- layers
 
 def stage_raw_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging layer as written: raw posts cleaned and normalized, one row per usable raw record."""
+    """The staging layer as written: raw posts cleaned and normalized, one row per usable raw record.
+
+    The rows read, kept and dropped are logged and saved beside the layer.
+    """
     run = _run_layers(spark, folder, until="staging")
+    counts = {"read": run.counts["raw"], "kept": run.counts["staged"], "dropped": run.counts["raw"] - run.counts["staged"]}
+    logging.getLogger(__name__).info("staging rows: %s", counts)
+    export_csv(spark.createDataFrame(list(counts.items()), "rows string, number long"), f"{run.root}/staging_rows")
     return read_partitioned(spark, run.paths["staging"], STAGING_DDL)
 
 
@@ -214,13 +210,13 @@ def author_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_per_post(spark: SparkSession, folder: str) -> DataFrame:
     """Share of offensive tokens in each curated post and whether it is toxic."""
-    scored = score_toxicity(curated_posts(spark, folder), _lexicon(spark, folder), "content", "post_id")
+    scored = score_toxicity(curated_posts(spark, folder), _lexicon(spark, folder), "content")
     return scored.select("post_id", "toxicity_score", "is_toxic")
 
 
 def censor_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Each curated post's profanity flag, offensive token count and masked text."""
-    censored = censor_profanity(curated_posts(spark, folder), _lexicon(spark, folder), "content", "post_id")
+    censored = censor_profanity(curated_posts(spark, folder), _lexicon(spark, folder), "content")
     return censored.select("post_id", "has_profanity", "offensive_tokens", "censored")
 
 
@@ -241,9 +237,16 @@ def detector_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+def _exported(report: DataFrame, name: str) -> DataFrame:
+    """``report`` saved as a CSV file with a header line for dashboards, and read back from it."""
+    path = f"{run_folder(report.sparkSession, name)}/csv"
+    export_csv(report, path)
+    return read_csv_report(report.sparkSession, path, report.schema)
+
+
 def platform_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Which platform engages most."""
-    return reports.platform_trends(post_features(spark, folder))
+    return _exported(reports.platform_trends(post_features(spark, folder)), "platform_trends")
 
 
 def platform_trends_legacy(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,19 +264,20 @@ def platform_trends_simple(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hashtag_rank_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hashtag_rank_summary(post_features(spark, folder))
+    return _exported(reports.hashtag_rank_summary(post_features(spark, folder)), "hashtag_rank_summary")
 
 
 def daily_evolution(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_evolution(post_features(spark, folder))
+    return _exported(reports.daily_evolution(post_features(spark, folder)), "daily_evolution")
 
 
 def active_users(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.active_users(post_features(spark, folder))
+    posts = feat.post_engagement_metrics(curated_posts(spark, folder))
+    return _exported(reports.active_users_of_posts(posts), "active_users")
 
 
 def language_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.language_breakdown(post_features(spark, folder))
+    return _exported(reports.language_breakdown(post_features(spark, folder)), "language_breakdown")
 
 
 def top_hashtags(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,9 @@ def duplicate_post_audit(raw: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("distinct_ids"),
     )
     content_cols = [c for c in df.columns if c not in ("landed_at", "source_file")]
-    distinct_rows = (df.where(F.col("id").isNotNull()).select(*content_cols).distinct()
+    # A 256-bit hash stands for a row's content, so the shuffle does not carry texts.
+    content = F.sha2(F.to_json(F.struct(*content_cols), {"ignoreNullFields": "false"}), 256)
+    distinct_rows = (df.where(F.col("id").isNotNull()).select("_platform", "id", content.alias("_content")).distinct()
                      .groupBy("_platform").agg(F.count(F.lit(1)).alias("_distinct_rows")))
     joined = ids.join(distinct_rows, ids["_platform"].eqNullSafe(distinct_rows["_platform"]), "left").drop(
         distinct_rows["_platform"])

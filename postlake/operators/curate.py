@@ -16,21 +16,19 @@ def dedup_latest(df: DataFrame, keys: list[str] | None = None, order_by: str = "
                  copies: str | None = None) -> DataFrame:
     """One row per key: the copy with the latest ``order_by`` value, all columns from that one row.
 
-    Among copies sharing the latest time the survivor is the largest row in column order, so the
-    choice is deterministic. It is an aggregation, not a window: partial aggregation combines
-    copies on the map side, so a key holding a third of all rows never lands whole in one task.
-    With ``copies`` the number of rows per key is added under that name.
+    Among copies sharing the latest time a hash of the whole row decides, so the choice is
+    deterministic. Each column is an aggregate of its own: columns that a query does not use are
+    pruned before the shuffle. Partial aggregation combines copies on the map side, so a key
+    holding a third of all rows never lands whole in one task. With ``copies`` the number of rows
+    per key is added under that name.
     """
     keys = keys or ["post_id"]
-    rest = [c for c in df.columns if c not in keys and c != order_by]
-    aggs = [F.max(F.struct(F.col(order_by), *[F.col(c) for c in rest])).alias("_latest")]
+    order = F.struct(F.col(order_by), F.col("_row"))
+    aggs = [F.max_by(c, order).alias(c) for c in df.columns if c not in keys]
     if copies:
         aggs.append(F.count(F.lit(1)).alias(copies))
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) if k in keys else F.col(f"_latest.{k}").alias(k) for k in df.columns]
-    if copies:
-        cols.append(F.col(copies))
-    return out.select(*cols)
+    out = df.withColumn("_row", F.xxhash64(*df.columns)).groupBy(*keys).agg(*aggs)
+    return out.select(*df.columns, *([copies] if copies else []))
 
 
 def complete_staged(staging: DataFrame) -> DataFrame:

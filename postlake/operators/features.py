@@ -49,7 +49,7 @@ def build_post_features(curated: DataFrame, lexicon: DataFrame,
     posts = post_engagement_metrics(curated, thresholds)
     ranks = post_hashtag_ranks(curated)
     users = user_activity(posts.select("user_id", "event_date", "engagement_rate"))
-    scored = score_toxicity(posts, lexicon, text_col="content", key_col="post_id")
+    scored = score_toxicity(posts, lexicon, text_col="content")
     joined = scored.join(ranks, "post_id", "left").join(users, "user_id", "left")
     out = joined.select(
         "post_id", "platform", "detected_language", "event_date",
@@ -57,7 +57,7 @@ def build_post_features(curated: DataFrame, lexicon: DataFrame,
         F.round("engagement_rate", 6).alias("engagement_rate"),
         F.round("virality_score", 6).alias("virality_score"),
         "is_trending",
-        F.coalesce(F.size("hashtags"), F.lit(0)).alias("hashtag_count"),
+        F.coalesce(F.array_size("hashtags"), F.lit(0)).alias("hashtag_count"),
         F.round("avg_hashtag_rank", 2).alias("avg_hashtag_rank"),
         "best_hashtag_rank", "total_posts_by_user", "active_days",
         F.round("posting_frequency", 4).alias("posting_frequency"),
@@ -76,7 +76,7 @@ def build_simple_features(curated: DataFrame, lexicon: DataFrame) -> DataFrame:
     posts = simple_engagement_metrics(curated)
     ranks = post_hashtag_ranks(curated)
     users = user_activity(posts.select("user_id", "event_date", "engagement_rate"), count_type="bigint")
-    scored = score_toxicity(posts, lexicon, text_col="content_clean", key_col="post_id")
+    scored = score_toxicity(posts, lexicon, text_col="content_clean")
     with_ranks = scored.join(ranks, "post_id", "left")
     joined = with_ranks.join(users.withColumnRenamed("user_id", "_user"),
                              with_ranks["user_id"].eqNullSafe(F.col("_user")), "left")
@@ -84,7 +84,7 @@ def build_simple_features(curated: DataFrame, lexicon: DataFrame) -> DataFrame:
         "post_id", "platform", "detected_language", "event_date",
         hour_of_day("event_timestamp").alias("hour_of_day"), "user_id",
         "engagement_rate", "virality_score", "is_trending",
-        F.coalesce(F.size("hashtags"), F.lit(0)).alias("hashtag_count"),
+        F.coalesce(F.array_size("hashtags"), F.lit(0)).alias("hashtag_count"),
         "avg_hashtag_rank", "best_hashtag_rank", "total_posts_by_user", "active_days",
         "posting_frequency", "avg_engagement_per_user", "toxicity_score", "is_toxic", "ingestion_timestamp",
     )

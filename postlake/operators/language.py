@@ -24,8 +24,6 @@ MIN_CHARS = 10
 UNKNOWN = "unknown"
 # Log-probabilities are summed as integers in units of 1e-9.
 SCORE_SCALE = 1e9
-# Profiles of up to this many distinct grams are broadcast to the scoring join; larger ones are shuffled.
-BROADCAST_PROFILE_ROWS = 2_000_000
 
 
 def gram_text(text: Column) -> Column:
@@ -102,8 +100,6 @@ def detect_language(df: DataFrame, profiles: DataFrame, text_col: str, key_col:
     # One row per gram with one gain column per language, so each trigram of a text joins one row.
     gains = profiles.groupBy("gram").agg(
         *[F.sum(F.when(F.col("lang") == lang, gain)).alias(f"_w{i}") for i, (lang, _, _) in enumerate(languages)])
-    if vocabulary <= BROADCAST_PROFILE_ROWS:
-        gains = F.broadcast(gains)
 
     text = F.col(text_col)
     chars = df.where(F.length(trim_white_space(text)) > MIN_CHARS).select(

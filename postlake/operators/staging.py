@@ -14,16 +14,15 @@ from postlake.schemas import OPTIONAL_STAGING_COLUMNS, RAW_POST_DDL, STAGING_DDL
 def with_raw_columns(raw: DataFrame) -> DataFrame:
     """Pad a raw batch to the full raw union schema; fields of absent platforms become typed NULLs.
 
-    Columns outside the union (landing metadata, stream keys) are kept after it.
+    A batch may name the id ``post_id`` and the platform ``platform``. Columns outside the union
+    (landing metadata, stream keys) are kept after it.
     """
+    for name, other in (("id", "post_id"), ("red_social", "platform")):
+        if name not in raw.columns and other in raw.columns:
+            raw = raw.withColumnRenamed(other, name)
     return conform(raw, RAW_POST_DDL, keep_extra=True)
 
 
-def platform_of(raw: DataFrame) -> Column:
-    """The staging platform: ``red_social``, or ``platform`` when a batch has no ``red_social``."""
-    return normalize_platform("red_social" if "red_social" in raw.columns else "platform")
-
-
 def is_usable(post_id: Column, content_clean: Column) -> Column:
     """A staged row needs an id and a cleaned text longer than 2 characters."""
     return post_id.isNotNull() & (F.coalesce(F.length(content_clean), F.lit(0)) > 2)
@@ -39,14 +38,17 @@ def stage_posts(raw: DataFrame, aliases: dict[str, list[str]] | None = None,
     """
     raw = with_raw_columns(raw)
     content_raw = unify_content()
-    staged = harmonize_counters(raw, aliases).select(
+    # The filter on the cleaned text would copy the cleaner's expressions; a generated column is
+    # computed once and the filter stays above it.
+    cleaned = harmonize_counters(raw, aliases).select("*", F.explode(F.array(clean_text(content_raw))).alias("_clean"))
+    staged = cleaned.select(
         *[F.col(k) for k in keep],
         F.col("id").alias("post_id"),
-        platform_of(raw).alias("platform"),
+        normalize_platform("red_social").alias("platform"),
         normalize_user("usuario").alias("user_id"),
         F.col("nombre_completo").alias("display_name"),
         content_raw.alias("content_raw"),
-        clean_text(content_raw).alias("content_clean"),
+        F.col("_clean").alias("content_clean"),
         *[F.col(c) for c in COUNTERS],
         resolve_hashtags("hashtags", content_raw).alias("hashtags"),
         resolve_mentions("menciones", content_raw).alias("mentions"),

@@ -1,9 +1,9 @@
 """Toxicity scoring and profanity masking against a lexicon table.
 
 A token is a maximal run of non-white-space characters; it is offensive when one of its maximal
-runs of Unicode letters, lower-cased, equals a term. A lexicon up to ``INLINE_TERMS`` terms is
-inlined into the expressions, so scoring is a projection with no shuffle; a larger lexicon is
-joined to the exploded tokens instead.
+runs of Unicode letters, lower-cased, equals a term. The terms become a hash set inside the
+expressions, so scoring is a projection with no shuffle. The lexicon is a curated word list: it
+travels with every task, so it should stay below some ten thousand terms.
 """
 
 from __future__ import annotations
@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import letter_runs, tokens
 
-# Lexicons up to this many terms are inlined as a literal array.
-INLINE_TERMS = 10_000
 # Scores at or above this flag the post as toxic, so exactly one offensive token in ten counts.
 TOXIC_THRESHOLD = 0.1
 
 
-def _terms(lexicon: DataFrame, term_col: str) -> tuple[list[str] | None, DataFrame]:
-    terms = lexicon.select(F.col(term_col).alias("term")).where(F.col("term").isNotNull()).distinct()
-    # One action fetches at most one term more than can be inlined, which settles the size check.
-    head = [r["term"] for r in terms.limit(INLINE_TERMS + 1).collect()]
-    return (sorted(head) if len(head) <= INLINE_TERMS else None), terms
+def _terms(lexicon: DataFrame, term_col: str) -> list[str]:
+    terms = lexicon.select(term_col).where(F.col(term_col).isNotNull()).distinct()
+    return sorted(r[0] for r in terms.collect())
+
+
+def _is_term(run: Column, terms: list[str]) -> Column:
+    """Whether a lower-cased run of letters is in the lexicon."""
+    return run.isin(*terms) if terms else F.lit(False)
 
 
 def _score(offensive: Column, n_tokens: Column) -> Column:
@@ -31,36 +32,21 @@ def _score(offensive: Column, n_tokens: Column) -> Column:
     return ratio.cast("float")
 
 
-def _offensive_tokens_inline(text: Column, terms: list[str]) -> Column:
-    lex = F.array(*[F.lit(t) for t in terms]).cast("array<string>")
-    return F.coalesce(F.size(F.filter(tokens(text), lambda t: F.arrays_overlap(letter_runs(t), lex))), F.lit(0))
-
+def _offensive_tokens(text: Column, terms: list[str]) -> Column:
+    hit = F.filter(tokens(text), lambda t: F.exists(letter_runs(t), lambda run: _is_term(run, terms)))
+    return F.coalesce(F.size(hit), F.lit(0))
 
-def _offensive_counts_joined(df: DataFrame, terms: DataFrame, text_col: str, key_col: str) -> DataFrame:
-    """(key, offensive tokens) for rows with at least one hit, for lexicons too large to inline."""
-    toks = df.select(F.col(key_col).alias("_key"), F.posexplode(tokens(F.col(text_col))).alias("_pos", "_tok"))
-    runs = toks.select("_key", "_pos", F.explode(letter_runs(F.col("_tok"))).alias("term"))
-    hits = runs.join(terms, "term", "left_semi").select("_key", "_pos").distinct()
-    return hits.groupBy("_key").agg(F.count(F.lit(1)).alias("_offensive")).withColumnRenamed("_key", key_col)
 
-
-def score_toxicity(df: DataFrame, lexicon: DataFrame, text_col: str, key_col: str,
-                   term_col: str = "term", with_counts: bool = False) -> DataFrame:
+def score_toxicity(df: DataFrame, lexicon: DataFrame, text_col: str, term_col: str = "term",
+                   with_counts: bool = False) -> DataFrame:
     """Add toxicity_score (float, offensive tokens / tokens to 4 places) and is_toxic (score >= 0.1).
 
     NULL or blank text, or text without an offensive token, scores 0.0. With ``with_counts`` the
     columns offensive_tokens and n_tokens are kept.
     """
-    inline, terms = _terms(lexicon, term_col)
     text = F.col(text_col)
-    n_tokens = F.coalesce(F.size(tokens(text)), F.lit(0))
-    if inline is not None:
-        out = df.withColumns({"offensive_tokens": _offensive_tokens_inline(text, inline), "n_tokens": n_tokens})
-    else:
-        counts = _offensive_counts_joined(df, terms, text_col, key_col)
-        out = df.join(counts, key_col, "left").withColumns({
-            "offensive_tokens": F.coalesce(F.col("_offensive"), F.lit(0)).cast("int"),
-            "n_tokens": n_tokens}).drop("_offensive")
+    out = df.withColumns({"offensive_tokens": _offensive_tokens(text, _terms(lexicon, term_col)),
+                          "n_tokens": F.coalesce(F.size(tokens(text)), F.lit(0))})
     out = out.withColumn("toxicity_score", _score(F.col("offensive_tokens"), F.col("n_tokens")))
     out = out.withColumn("is_toxic", F.col("toxicity_score").cast("double") >= F.lit(TOXIC_THRESHOLD))
     return out if with_counts else out.drop("offensive_tokens", "n_tokens")
@@ -71,39 +57,18 @@ def _pieces(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
 
 
-def _mask(piece: Column, offensive: Column) -> Column:
-    return F.when(offensive, F.repeat(F.lit("*"), F.length(piece))).otherwise(piece)
-
-
-def censor_profanity(df: DataFrame, lexicon: DataFrame, text_col: str, key_col: str,
-                     term_col: str = "term") -> DataFrame:
+def censor_profanity(df: DataFrame, lexicon: DataFrame, text_col: str, term_col: str = "term") -> DataFrame:
     """Add has_profanity, offensive_tokens and censored (each offensive letter run masked with '*').
 
     Every other character is unchanged; NULL text gives NULL censored text and no profanity.
     """
-    inline, terms = _terms(lexicon, term_col)
-    text = F.col(text_col)
-    if inline is not None:
-        lex = F.array(*[F.lit(t) for t in inline]).cast("array<string>")
-        masked = F.array_join(
-            F.transform(_pieces(text), lambda p: _mask(p, p.rlike(r"\A\p{L}") & F.array_contains(lex, F.lower(p)))),
-            "")
-        out = df.withColumns({
-            "offensive_tokens": _offensive_tokens_inline(text, inline).cast("int"),
-            "censored": F.when(text.isNotNull(), masked),
-        })
-    else:
-        counts = _offensive_counts_joined(df, terms, text_col, key_col)
-        pieces = df.select(F.col(key_col).alias("_key"), F.posexplode(_pieces(text)).alias("_pos", "_piece"))
-        marked = pieces.join(terms.withColumn("_hit", F.lit(True)),
-                             F.lower(F.col("_piece")) == F.col("term"), "left")
-        # One group per post, bounded by the length of that post's text.
-        rebuilt = marked.groupBy("_key").agg(F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.struct("_pos", _mask(F.col("_piece"), F.col("_hit").isNotNull())
-                                                 .alias("_p")))),
-            lambda x: x.getField("_p")), "").alias("_censored"))
-        out = (df.join(counts, key_col, "left").join(rebuilt.withColumnRenamed("_key", key_col), key_col, "left")
-               .withColumns({"offensive_tokens": F.coalesce(F.col("_offensive"), F.lit(0)).cast("int"),
-                             "censored": F.when(text.isNotNull(), F.coalesce(F.col("_censored"), F.lit("")))})
-               .drop("_offensive", "_censored"))
-    return out.withColumn("has_profanity", F.col("offensive_tokens") > 0)
+    terms, text = _terms(lexicon, term_col), F.col(text_col)
+
+    def masked(piece: Column) -> Column:
+        offensive = piece.rlike(r"\A\p{L}") & _is_term(F.lower(piece), terms)
+        return F.when(offensive, F.repeat(F.lit("*"), F.length(piece))).otherwise(piece)
+
+    return df.withColumns({
+        "offensive_tokens": _offensive_tokens(text, terms).cast("int"),
+        "censored": F.when(text.isNotNull(), F.array_join(F.transform(_pieces(text), masked), "")),
+    }).withColumn("has_profanity", F.col("offensive_tokens") > 0)

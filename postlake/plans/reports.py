@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.hashtags import top_hashtags as _top_hashtags
+from postlake.operators.users import user_activity
 
 
 def _pct(col: str) -> Column:
@@ -64,6 +65,20 @@ def active_users(features: DataFrame, k: int = 20) -> DataFrame:
     ).orderBy(F.desc("total_posts_by_user"), "user_id", "platform", "detected_language").limit(k)
 
 
+def active_users_of_posts(posts: DataFrame, k: int = 20) -> DataFrame:
+    """``active_users`` from posts with their engagement rate, before features are built.
+
+    Posts are reduced to their author, platform and language before the join with author totals,
+    so an author with a tenth of all posts brings a few rows to it.
+    """
+    grain = posts.select("user_id", "platform", "detected_language").distinct()
+    users = user_activity(posts.select("user_id", "event_date", "engagement_rate")).select(
+        "user_id", "total_posts_by_user", "active_days",
+        F.round("posting_frequency", 4).alias("posting_frequency"),
+        F.round("avg_engagement_per_user", 6).alias("avg_engagement_per_user"))
+    return active_users(grain.join(users, "user_id", "left"), k)
+
+
 def language_breakdown(features: DataFrame) -> DataFrame:
     """Per detected language: posts, mean engagement %, mean toxicity, toxic posts."""
     return features.groupBy("detected_language").agg(
@@ -146,10 +161,11 @@ def content_length_engagement(features: DataFrame, curated: DataFrame) -> DataFr
     band = F.lit(None).cast("string")
     for label, lower in LENGTH_BANDS:
         band = F.when(F.col("text_length") >= lower, F.lit(label)).otherwise(band)
+    band_order = F.array_position(F.array(*[F.lit(label) for label, _ in sorted(LENGTH_BANDS, key=lambda b: b[1])]), F.col("length_band"))
     lengths = curated.select("post_id", band.alias("length_band"))
     return features.join(lengths, "post_id", "left").groupBy("platform", "length_band").agg(
         F.count(F.lit(1)).alias("posts"),
         _pct("engagement_rate").alias("avg_engagement_pct"),
         _flagged("is_trending").alias("trending_posts"),
         F.round(F.avg("toxicity_score"), 4).alias("avg_toxicity"),
-    ).orderBy("platform", "length_band")
+    ).orderBy("platform", band_order)

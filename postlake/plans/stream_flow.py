@@ -41,14 +41,14 @@ def stage_landed_files(spark: SparkSession, raw_zone: str, out_root: str) -> Dat
 
 
 def stream_to_features(spark: SparkSession, stream: DataFrame, samples: DataFrame, lexicon: DataFrame,
-                       out_root: str, trigger: str | None = None) -> LayerRun:
+                       out_root: str) -> LayerRun:
     """The whole flow from the post stream: land, cut and parse, then the three main layers.
 
-    The landing query runs until the available records are in (``trigger=None``) or on its
-    processing-time trigger; its checkpoint makes a restart resume without loss or repeats.
+    The landing query runs until the available records are in; its checkpoint makes a restart
+    resume without loss or repeats.
     Fragments yielding no post go to the quarantine table. Repeated posts collapse in curation.
     """
-    landing = land_post_stream(stream, f"{out_root}/raw", f"{out_root}/_checkpoints/raw", trigger)
+    landing = land_post_stream(stream, f"{out_root}/raw", f"{out_root}/_checkpoints/raw", trigger=None)
     landing.awaitTermination()
     split = cut_records(spark, read_landed(spark, f"{out_root}/raw"), f"{out_root}/fragments")
     quarantined_fragments(split).write.mode("overwrite").parquet(f"{out_root}/quarantine")

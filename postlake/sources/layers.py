@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlake.schemas import RAW_POST_DDL, conform, struct_of
 
@@ -101,6 +102,11 @@ def register_table(spark: SparkSession, path: str, name: str, schema: str | None
     return df
 
 
+def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A report that ``export_csv`` saved, in its saved order."""
+    return spark.read.schema(schema).option("header", True).csv(path)
+
+
 def export_csv(report: DataFrame, path: str) -> None:
     """Save a report as one CSV file with a header line (reports are small by construction).
 

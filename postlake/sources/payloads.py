@@ -10,7 +10,10 @@ is Spark expressions.
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,46 +28,85 @@ FRAGMENT_DDL = ("fragment_index int, fragment string, is_object boolean, reason
 JSON_WHITE_SPACE = " \t\n\r"
 
 
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"not a JSON value: {name}")
+class _Number(str):
+    """The text of a JSON number; kept as text, so no number is too long to read."""
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+def _reject_constant(name: str) -> None:
+    raise ValueError(f"not a JSON value: {name}")
 
 
-def split_payload(text: str | None) -> list[tuple]:
-    """Fragments of one payload: (index, text, is_object, reason, post texts, first post index).
+_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_int=_Number, parse_float=_Number)
+_LONG_RANGE = range(-2**63, 2**63)
+
+
+def _skip_white_space(text: str, pos: int) -> int:
+    while pos < len(text) and text[pos] in JSON_WHITE_SPACE:
+        pos += 1
+    return pos
+
+
+def _as_long(value: object) -> int | None:
+    if not isinstance(value, str) or len(value) > 4_000:
+        return None
+    if not isinstance(value, _Number):
+        if not re.fullmatch(r"[+-]?[0-9]+", value):
+            return None
+        number = int(value)
+    else:
+        exact = Decimal(value)
+        if exact.adjusted() > 18:
+            return None
+        number = int(exact)
+    return number if number in _LONG_RANGE else None
+
+
+def _typed(value: object, kind: T.DataType) -> object:
+    """``value`` as ``kind``, or None where it has another JSON type."""
+    if isinstance(kind, T.StructType):
+        if not isinstance(value, dict):
+            return None
+        fields = {f.name: _typed(value.get(f.name), f.dataType) for f in kind.fields}
+        return {name: v for name, v in fields.items() if v is not None}
+    if isinstance(kind, T.ArrayType):
+        if not isinstance(value, list):
+            return None
+        items = [_typed(v, kind.elementType) for v in value]
+        return None if any(new is None and old is not None for new, old in zip(items, value)) else items
+    if isinstance(kind, T.LongType):
+        return _as_long(value)
+    if isinstance(kind, T.DoubleType):
+        number = float(value) if isinstance(value, _Number) else math.inf
+        return number if math.isfinite(number) else None
+    if isinstance(kind, T.BooleanType):
+        return value if isinstance(value, bool) else None
+    return value if isinstance(value, str) and not isinstance(value, _Number) else None
+
+
+def split_payload(text: str | None, post: T.StructType) -> list[tuple]:
+    """Fragments of one payload: (index, text, is_object, reason, posts, first post index).
 
     Every complete JSON value becomes a fragment; trailing text that does not begin a complete
     value becomes one last fragment. A blank payload gives one empty fragment. ``reason`` is
     None when the fragment yields posts, else 'empty', 'not_json' or 'not_object'. An object
-    yields itself; an array yields each object element (serialized again, which keeps values).
+    yields itself as a post, an array each of its objects. A post is JSON text with the fields of
+    the schema ``post`` that hold a value of the right type.
     """
     text = "" if text is None else text
     if not text.strip():
         return [(0, "", False, "empty", [], 0)]
     out: list[tuple] = []
-    pos, n, posts_before = 0, len(text), 0
-    while True:
-        while pos < n and text[pos] in JSON_WHITE_SPACE:
-            pos += 1
-        if pos >= n:
-            break
+    pos, posts_before = 0, 0
+    while (pos := _skip_white_space(text, pos)) < len(text):
         try:
             value, end = _DECODER.raw_decode(text, pos)
         except (ValueError, RecursionError):
-            rest = text[pos:].strip()
-            if rest:
+            if rest := text[pos:].strip():
                 out.append((len(out), rest, False, "not_json", [], posts_before))
             break
-        fragment = text[pos:end]
-        if isinstance(value, dict):
-            posts, is_object = [fragment], True
-        elif isinstance(value, list):
-            posts, is_object = [json.dumps(v, ensure_ascii=False) for v in value if isinstance(v, dict)], False
-        else:
-            posts, is_object = [], False
-        out.append((len(out), fragment, is_object, None if posts else "not_object", posts, posts_before))
+        found = value if isinstance(value, list) else [value]
+        posts = [json.dumps(_typed(v, post)) for v in found if isinstance(v, dict)]
+        out.append((len(out), text[pos:end], isinstance(value, dict), None if posts else "not_object", posts, posts_before))
         posts_before += len(posts)
         pos = end
     return out
@@ -74,10 +116,11 @@ def split_payloads(records: DataFrame, payload_col: str = "payload") -> DataFram
     """One row per fragment of each record, the record's columns kept (works on streams too)."""
     out_schema = T.StructType(records.schema.fields + struct_of(FRAGMENT_DDL).fields)
     names = [f.name for f in struct_of(FRAGMENT_DDL).fields]
+    post = struct_of(RAW_POST_DDL)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pieces = batch[payload_col].map(split_payload)
+            pieces = batch[payload_col].map(lambda text: split_payload(text, post))
             counts = pieces.map(len)
             expanded = batch.loc[batch.index.repeat(counts)].reset_index(drop=True)
             flat = pd.DataFrame([f for p in pieces for f in p], columns=names)
@@ -96,10 +139,6 @@ def quarantined_fragments(split: DataFrame, key_col: str = "seq_no") -> DataFram
     return split.where(F.col("reason").isNotNull()).select(key_col, "fragment_index", "fragment", "reason")
 
 
-def _long_fields() -> list[str]:
-    return [f.name for f in struct_of(RAW_POST_DDL).fields if f.dataType.typeName() == "long"]
-
-
 def parse_posts(split: DataFrame, keep: tuple[str, ...] = ("seq_no", "arrived_at")) -> DataFrame:
     """One row per post of the fragments, typed to the raw union schema, numbered by object_index.
 
@@ -107,31 +146,9 @@ def parse_posts(split: DataFrame, keep: tuple[str, ...] = ("seq_no", "arrived_at
     integer part (truncated toward zero); any other wrong-typed value nulls only that field.
     Unknown fields are dropped.
     """
-    posts = split.select(*keep, F.posexplode("posts").alias("_pos", "_json"),
-                         "first_object_index").select(
-        *keep, (F.col("first_object_index") + F.col("_pos")).cast("int").alias("object_index"), "_json")
-    longs = _long_fields()
-    as_double = ", ".join(f"{c} double" for c in longs)
-    as_text = ", ".join(f"{c} string" for c in longs)
-    parsed = posts.select(
-        *keep, "object_index",
-        F.from_json("_json", RAW_POST_DDL).alias("_typed"),
-        F.from_json("_json", as_double).alias("_d"),
-        F.from_json("_json", as_text).alias("_s"),
-    )
-    cols = []
-    for f in struct_of(RAW_POST_DDL).fields:
-        typed = F.col(f"_typed.{f.name}")
-        if f.name in longs:
-            d, s = F.col(f"_d.{f.name}"), F.col(f"_s.{f.name}")
-            finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
-            typed = F.coalesce(
-                typed,
-                F.when(finite, d.try_cast("long")),
-                F.when(s.rlike(r"\A[+-]?[0-9]+\z"), s.try_cast("long")),
-            )
-        cols.append(typed.alias(f.name))
-    return parsed.select(*keep, "object_index", *cols)
+    return split.select(*keep, "first_object_index", F.posexplode("posts").alias("_pos", "_json")).select(
+        *keep, (F.col("first_object_index") + F.col("_pos")).cast("int").alias("object_index"),
+        F.from_json("_json", RAW_POST_DDL).alias("_post")).select(*keep, "object_index", "_post.*")
 
 
 def read_concatenated_json(spark: SparkSession, path: str) -> DataFrame:

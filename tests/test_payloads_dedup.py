@@ -3,29 +3,32 @@
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from postlake.operators.curate import dedup_latest, dedup_posts
 from postlake.operators.staging import stage_posts
 from postlake.sources.payloads import parse_posts, split_payload, split_payloads
 
+POST = StructType([StructField("id", StringType())])
+
 
 def test_split_payload_cases():
     # Payload texts made up for the test, including deliberately broken JSON.
-    assert [f[1] for f in split_payload('{"a":1}{"b":"}{"}')] == ['{"a":1}', '{"b":"}{"}']
-    cut = split_payload('{"a":1}\n{"b":2')
+    assert [f[1] for f in split_payload('{"a":1}{"b":"}{"}', POST)] == ['{"a":1}', '{"b":"}{"}']
+    cut = split_payload('{"a":1}\n{"b":2', POST)
     assert [(f[1], f[2], f[3]) for f in cut] == [('{"a":1}', True, None), ('{"b":2', False, "not_json")]
-    assert split_payload("  \n ") == [(0, "", False, "empty", [], 0)]
-    assert split_payload("null")[0][3] == "not_object"
-    assert split_payload("[]")[0][3] == "not_object"
-    assert split_payload("{}")[0][3] is None
-    assert split_payload("ping")[0][3] == "not_json"
-    assert split_payload("\x00\x00")[0][3] == "not_json"
+    assert split_payload("  \n ", POST) == [(0, "", False, "empty", [], 0)]
+    assert split_payload("null", POST)[0][3] == "not_object"
+    assert split_payload("[]", POST)[0][3] == "not_object"
+    assert split_payload("{}", POST)[0][3] is None
+    assert split_payload("ping", POST)[0][3] == "not_json"
+    assert split_payload("\x00\x00", POST)[0][3] == "not_json"
     pretty = json.dumps({"id": "p1", "texto": "a\nb"}, indent=2)
-    assert len(split_payload(pretty)) == 1
+    assert len(split_payload(pretty, POST)) == 1
 
 
 def test_array_posts_are_numbered_in_text_order():
-    frags = split_payload('{"id":"a"}[{"id":"b"}, 3, {"id":"c"}]')
+    frags = split_payload('{"id":"a"}[{"id":"b"}, 3, {"id":"c"}]', POST)
     assert [f[5] for f in frags] == [0, 1]
     assert [json.loads(p)["id"] for f in frags for p in f[4]] == ["a", "b", "c"]
 
@@ -85,3 +88,43 @@ def test_dedup_result_does_not_depend_on_partitioning(spark, small):
     a = dedup_latest(staged.repartition(1))
     b = dedup_latest(staged.repartition(7, "user_id"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_parser_keeps_types_and_loses_no_record(spark):
+    # Payloads made up for the test: wrong types, huge numbers and a lone surrogate escape.
+    digits = "9" * 5000
+    payloads = [
+        (1, '{"id": 123, "usuario": true, "texto": {"a": 1}, "caption": "ok", "hashtags": ["a", 1], "menciones": ["b", null]}'),
+        (2, '{"musica": {"duracion_seg": "30", "artista": 4}, "comentarios_top": [{"karma": "5", "texto": "t"}]}'),
+        (3, '{"likes": 9007199254740993.5, "views": -3.9, "upvotes": 1e3, "score": 1e999999, "upvote_ratio": "0.5"}'),
+        (4, '[{"texto": "x\\ud83d"}, 5, {"id": "b"}]'),
+        (5, '{"id": "long", "likes": %s, "views": "%s"}' % (digits, digits)),
+    ]
+    records = spark.createDataFrame(payloads, "seq_no long, payload string").withColumn("arrived_at", F.current_timestamp())
+    split = split_payloads(records)
+    assert split.where("reason is not null").count() == 0
+    rows = {(r["seq_no"], r["object_index"]): r for r in parse_posts(split).collect()}
+    r = rows[1, 0]
+    assert (r["id"], r["usuario"], r["texto"], r["caption"], r["hashtags"], r["menciones"]) == (
+        None, None, None, "ok", None, ["b", None])
+    r = rows[2, 0]
+    assert (r["musica"]["duracion_seg"], r["musica"]["artista"], r["comentarios_top"][0]["karma"]) == (30, None, 5)
+    r = rows[3, 0]
+    assert (r["likes"], r["views"], r["upvotes"], r["score"], r["upvote_ratio"]) == (9007199254740993, -3, 1000, None, None)
+    assert rows[4, 0]["texto"].startswith("x") and rows[4, 1]["id"] == "b"
+    assert (rows[5, 0]["id"], rows[5, 0]["likes"], rows[5, 0]["views"]) == ("long", None, None)
+
+
+def test_tied_copies_give_one_whole_row_and_unused_columns_are_not_shuffled(spark):
+    rows = [("a", 1, f"t{i}", f"u{i}", i) for i in range(20)]
+    df = spark.createDataFrame(rows, "post_id string, timestamp long, text string, note string, likes long")
+    kept = dedup_latest(df).first()
+    assert tuple(kept) in {tuple(r) for r in rows}
+    plan = dedup_latest(df.repartition(2)).select("likes")._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by(likes" in plan and "max_by(text" not in plan and "max_by(note" not in plan
+
+
+def test_batches_may_name_id_and_platform_differently(spark, tiny):
+    raw = spark.read.parquet(f"{tiny}/raw_posts.parquet")
+    renamed = raw.withColumnsRenamed({"id": "post_id", "red_social": "platform"})
+    assert sorted(map(str, stage_posts(renamed).collect())) == sorted(map(str, stage_posts(raw).collect()))

@@ -34,7 +34,7 @@ def scores(df):
 
 
 def test_scores_and_threshold(posts, lexicon):
-    got = scores(toxicity.score_toxicity(posts, lexicon, "content", "post_id"))
+    got = scores(toxicity.score_toxicity(posts, lexicon, "content"))
     assert got["a"] == (pytest.approx(0.1), True)
     assert got["b"] == (pytest.approx(0.0909), False)
     assert got["c"][0] == pytest.approx(round(3 / 6, 4))
@@ -42,21 +42,16 @@ def test_scores_and_threshold(posts, lexicon):
     assert got["f"][0] == pytest.approx(round(2 / 3, 4))
 
 
-def test_joined_lexicon_path_matches_inline(posts, lexicon, monkeypatch):
-    inline = scores(toxicity.score_toxicity(posts, lexicon, "content", "post_id"))
-    censored_inline = {r["post_id"]: tuple(r[1:]) for r in toxicity.censor_profanity(
-        posts, lexicon, "content", "post_id").select("post_id", "has_profanity", "offensive_tokens",
-                                                      "censored").collect()}
-    monkeypatch.setattr(toxicity, "INLINE_TERMS", 0)
-    assert scores(toxicity.score_toxicity(posts, lexicon, "content", "post_id")) == inline
-    joined = {r["post_id"]: tuple(r[1:]) for r in toxicity.censor_profanity(
-        posts, lexicon, "content", "post_id").select("post_id", "has_profanity", "offensive_tokens",
-                                                      "censored").collect()}
-    assert joined == censored_inline
+def test_term_that_is_not_made_of_letters_matches_nothing(spark, lexicon):
+    terms = lexicon.select("term").union(spark.createDataFrame([("!!",), ("1st",)], "term string"))
+    post = spark.createDataFrame([("a", "well !! 1st")], "post_id string, content string")
+    got = toxicity.censor_profanity(post, terms, "content").first()
+    assert (got["censored"], got["offensive_tokens"]) == ("well !! 1st", 0)
+    assert toxicity.score_toxicity(post, terms, "content").first()["toxicity_score"] == 0.0
 
 
 def test_censor_masks_letter_runs_only(posts, lexicon):
-    got = {r["post_id"]: r for r in toxicity.censor_profanity(posts, lexicon, "content", "post_id").collect()}
+    got = {r["post_id"]: r for r in toxicity.censor_profanity(posts, lexicon, "content").collect()}
     assert got["c"]["censored"] == "*****!! and #***** and i**** *****"
     assert got["c"]["offensive_tokens"] == 3 and got["c"]["has_profanity"] is True
     assert got["f"]["censored"] == "idiotic *****-***** ********"
@@ -64,9 +59,9 @@ def test_censor_masks_letter_runs_only(posts, lexicon):
 
 
 def test_censoring_twice_finds_nothing(posts, lexicon):
-    once = toxicity.censor_profanity(posts, lexicon, "content", "post_id").select(
+    once = toxicity.censor_profanity(posts, lexicon, "content").select(
         "post_id", F.col("censored").alias("content"))
-    again = toxicity.censor_profanity(once, lexicon, "content", "post_id")
+    again = toxicity.censor_profanity(once, lexicon, "content")
     assert again.where(F.col("offensive_tokens") > 0).count() == 0
 
 
