@@ -25,6 +25,7 @@ FIT_DOCUMENTS = 6_000
 KNOWN_WORDS = 50_000
 KNOWN_GRAMS = 50_000
 LONGEST_GRAM = 5
+KEPT_WORDS = 150_000  # scores of unseen words that a task remembers
 _LETTERS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)], np.uint8)
 
 
@@ -108,7 +109,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             texts = text_bytes(pc.utf8_lower(piece.column("text")))
             words = find_words(texts, kinds=_LETTERS)
             names, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-            if len(seen) > 500_000:
+            if len(seen) > KEPT_WORDS:
                 seen.clear()
             new = [(name, at) for name, at in zip(names.tolist(), first.tolist()) if name not in seen]
             spelled = [texts.data[words.starts[at]:words.ends[at]].tobytes().decode() for _, at in new]

@@ -73,18 +73,15 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most: int = FIT_DOCUMEN
         if rows:
             w = follow_the_leader([(*features, float(label)) for _, features, label in rows])
             used = np.flatnonzero(w)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used), pa.array(w[used]), pa.array(np.full(len(used), len(rows), np.int64))],
-                names=["bucket", "weight", "rows"])
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(w[used] * len(rows))], names=["bucket", "weight"])
 
     sample = labelled_texts(documents, labels, most).select(
         F.xxhash64("doc_id", "text").alias("key"), "text", F.col("label").cast("int").alias("label"))
-    shards = sample.repartition(SHARDS, "key").mapInArrow(train, "bucket long, weight double, rows long").collect()
-    weights, total = np.zeros(BUCKETS), 0
-    for bucket, weight, rows in shards:
-        weights[bucket] += weight * rows
-        total += rows if bucket == 0 else 0  # bucket 0, the constant, is in every shard
-    return weights / max(1, total)
+    parts = sample.repartition(SHARDS, "key").mapInArrow(train, "bucket long, weight double")
+    summed = parts.groupBy("bucket").agg(F.sum("weight").alias("weight")).toArrow()
+    weights = np.zeros(BUCKETS)
+    weights[summed["bucket"].to_numpy()] = summed["weight"].to_numpy()
+    return weights / max(1, sample.count())
 
 
 def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
