@@ -2,8 +2,8 @@
 
 Features are single words and pairs of neighbours. Symbols between letters form words of their own,
 and a word that repeats one of the two before it counts as "repeated", so runs of symbols or of one
-word are seen in any vocabulary. Several tasks train on a part of the sample each; the model is the
-mean of their weights (iterative parameter mixing with one round).
+word are seen in any vocabulary. The updates depend on one another, so one task makes them, over a
+sample of bounded size; all documents are then scored in parallel.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from postlake.llm.wordstream import WORDS_AND_SYMBOLS, constants, find_words, mi
 
 BUCKETS = 1 << 18
 FIT_DOCUMENTS = 12_000
-SHARDS = 4
-EPOCHS = 4
+UPDATES = 48_000
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.1
 _REPEATED = np.uint64(0x5EA7)
 _PAIR = constants(7, 2)
@@ -43,15 +42,15 @@ def sparse_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.append(buckets, 0), np.append(values / max(1e-9, np.sqrt((values ** 2).sum())), 1.0)
 
 
-def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, float]], epochs: int = EPOCHS) -> np.ndarray:
-    """Weights after FTRL-proximal updates (McMahan et al., 2013), one row after another."""
+def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, float]], updates: int = UPDATES) -> np.ndarray:
+    """Weights after about ``updates`` FTRL-proximal updates (McMahan et al., 2013), row after row, over and over."""
     z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - L1, 0)
         return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA + L2)
 
-    for _ in range(epochs):
+    for _ in range(-(-updates // len(rows))):
         for buckets, values, label in rows:
             w = weights(buckets)
             gradient = (1 / (1 + np.exp(-np.clip(w @ values, -30, 30))) - label) * values
@@ -73,15 +72,14 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most: int = FIT_DOCUMEN
         if rows:
             w = follow_the_leader([(*features, float(label)) for _, features, label in rows])
             used = np.flatnonzero(w)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(w[used] * len(rows))], names=["bucket", "weight"])
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(w[used])], names=["bucket", "weight"])
 
     sample = labelled_texts(documents, labels, most).select(
         F.xxhash64("doc_id", "text").alias("key"), "text", F.col("label").cast("int").alias("label"))
-    parts = sample.repartition(SHARDS, "key").mapInArrow(train, "bucket long, weight double")
-    summed = parts.groupBy("bucket").agg(F.sum("weight").alias("weight")).toArrow()
+    learned = sample.repartition(1).mapInArrow(train, "bucket long, weight double").toArrow()
     weights = np.zeros(BUCKETS)
-    weights[summed["bucket"].to_numpy()] = summed["weight"].to_numpy()
-    return weights / max(1, sample.count())
+    weights[learned["bucket"].to_numpy()] = learned["weight"].to_numpy()
+    return weights
 
 
 def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
