@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so its powers can be inverted modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
