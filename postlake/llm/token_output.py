@@ -22,7 +22,7 @@ from postlake.llm.id_codec import decode_ids, encode_ids
 from postlake.llm.wordstream import find_words, pieces, text_bytes
 
 CHUNK_IDS = 1 << 20
-MOST_CACHED_IDS = 4 << 20
+MOST_CACHED_WORDS = 200_000
 
 
 #: A letter or digit followed by signs that no tokenizer joins with it.
@@ -60,7 +60,7 @@ class WordTokenizer:
         data = text_bytes(texts)
         words = find_words(data)
         names, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.ids) > MOST_CACHED_IDS:
+        if len(self.known) > MOST_CACHED_WORDS:
             self.clear()
         new = [(name, data.data[words.starts[at]:words.ends[at]].tobytes().decode())
                for name, at in zip(names.tolist(), first.tolist()) if name not in self.known]

@@ -29,7 +29,7 @@ LEAST_WEIGHT = 2.5
 PREFIX = range(4, 11)
 
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs written for letters.
-LOOK_ALIKES = dict(zip("аеорсухіјѕԁνοαικτυ", "aeopcyxijsdvoaiktu")) | dict(zip("013457@$", "oieastas"))
+LOOK_ALIKES = dict(zip("аеорсухіјѕԁткмһνοαικτυ", "aeopcyxijsdtkmhvoaiktu")) | dict(zip("013457@$", "oieastas"))
 #: Harmless phrases that hold a word of the kind that lexicons list.
 EXCEPTIONS = ("trash can", "trash bin", "trash collection", "class clown", "clown fish", "pond scum")
 
