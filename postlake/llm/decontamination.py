@@ -159,7 +159,6 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
     empty texts hold nothing. Repeated documents and items are reported each. Items are searched in
     blocks of 20,000 with one pass over the documents each, so a task holds one block at a time.
     """
-    spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").alias("id"), "text")
     item_type = benchmark.schema["item_id"].dataType
     schema = StructType([StructField("doc_id", docs.schema["id"].dataType), StructField("item_id", item_type),
@@ -191,4 +190,4 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
     for n in range(blocks):
         items = benchmark.where(block == n).select("item_id", "text").collect()
         found.append(search(ItemIndex([r.text for r in items], similarity), [r.item_id for r in items]))
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
+    return reduce(DataFrame.union, found)

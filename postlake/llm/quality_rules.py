@@ -63,7 +63,6 @@ def measures(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
 
     def of_words(words: Column) -> Column:
-        stop = F.array(*map(F.lit, STOP_WORDS))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
