@@ -2,10 +2,10 @@
 
 A block of ids is coded on its own, from a reset model, and carries a checksum. Each id is predicted
 by the one that last followed the same two ids (order 2) and the same single id (order 1); any other
-id is coded by its magnitude and its place among ids of that magnitude (order 0). How often each of
-these cases came up so far, overall and after the same two outcomes, is added up and gives the case's
-share of the coder's range. All blocks of a call advance together, one id of each at a time, so the
-work is done on arrays.
+id is coded by its magnitude and its place among ids of that magnitude (order 0). Two experts state
+how likely each of these cases is: one follows all ids of the block, the other only those after the
+same two outcomes. Their sum gives the case's share of the coder's range. All blocks of a call
+advance together, one id of each at a time, so the work is done on arrays.
 """
 
 from __future__ import annotations
@@ -17,138 +17,129 @@ import numpy as np
 BLOCK_IDS = 2_048
 MAGNITUDES = 17  # ids below 2**17 - 1
 _CASES = 2 + MAGNITUDES
-_HISTORIES = 9
 _SLOTS = 1 << 12
-_PLACE_BITS = 16
-_TOP, _BOTTOM, _DIGIT = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
-_HEAD = np.dtype([("ids", "<u4"), ("bytes", "<u4"), ("crc32", "<u4")])
+_EXPERT_BITS, _PLACE_BITS = 13, 16
+_SHARE_BITS = np.uint64(_EXPERT_BITS + 1 + _PLACE_BITS)
+_DIGIT = np.uint64(32)
+_HEAD = np.dtype([("bytes", "<u4"), ("crc32", "<u4")])
+
+#: Cumulative shares of the cases: all alike, and (by row) nearly all for the case just seen.
+_ALIKE = (np.arange(_CASES + 1) * (1 << _EXPERT_BITS) // _CASES).astype(np.int16)
+_SEEN = np.arange(_CASES + 1) + np.where(np.arange(_CASES + 1) > np.arange(_CASES)[:, None], (1 << _EXPERT_BITS) - _CASES, 0)
+_SEEN = _SEEN.astype(np.int16)
 
 
 class _Model:
-    """What every block has seen so far; rows are blocks."""
+    """What every block has seen so far."""
 
     def __init__(self, blocks: int):
-        self.rows = np.arange(blocks)
-        self.after_one = np.zeros((blocks, _SLOTS), np.int32)
-        self.after_two = np.zeros((blocks, _SLOTS), np.int32)
-        self.seen = np.ones((blocks, _CASES), np.int64)
-        self.seen_after = np.zeros((blocks, _HISTORIES, _CASES), np.int64)
-        self.history = np.zeros(blocks, np.int64)
-        self.last = np.zeros((2, blocks), np.int64)
-
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the first ``n`` blocks: the ids of order 2 and 1, and the cases' cumulative counts."""
-        one, two = self.last[:, :n]
-        self.slot_one = (one * 40503 >> 4) % _SLOTS
-        self.slot_two = (one * 40503 + two * 9973 >> 3) % _SLOTS
-        rows = self.rows[:n]
-        counts = np.zeros((n, _CASES + 1), np.int64)
-        np.cumsum(self.seen[:n] + 4 * self.seen_after[rows, self.history[:n]], axis=1, out=counts[:, 1:])
-        return self.after_two[rows, self.slot_two], self.after_one[rows, self.slot_one], counts
-
-    def learn(self, n: int, case: np.ndarray, ids: np.ndarray) -> None:
-        rows = self.rows[:n]
-        self.seen[rows, case] += 1
-        self.seen_after[rows, self.history[:n], case] += 1
-        self.history[:n] = self.history[:n] % 3 * 3 + np.minimum(case, 2)
-        self.after_two[rows, self.slot_two] = ids
-        self.after_one[rows, self.slot_one] = ids
-        self.last[1, :n], self.last[0, :n] = self.last[0, :n], ids
-
-
-def _shifting(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Blocks whose leading digit is settled; cuts a range that became too narrow across a digit's edge."""
-    settled = (low ^ (low + width)) < _TOP
-    narrow = ~settled & (width < _BOTTOM)
-    if narrow.any():
-        width[narrow] = (np.uint64(0) - low[narrow]) & (_BOTTOM - np.uint64(1))
-    return np.flatnonzero(settled | narrow)
-
-
-def _lengths(n: int) -> np.ndarray:
-    return np.diff(np.append(np.arange(0, n, BLOCK_IDS), n))
+        self.after_one, self.after_two = np.zeros((2, blocks * _SLOTS), np.int32)
+        self.first_slot = np.arange(blocks) * _SLOTS
+        self.slot_one = self.slot_two = self.first_slot
+        self.last = self.outcome = np.zeros(blocks, np.int64)
+        self.overall = np.tile(_ALIKE, (blocks, 1))
+        self.by_outcomes = np.tile(_ALIKE, (blocks * 9, 1))
+        self.first_row = self.row = np.arange(blocks) * 9
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each block: the ids of order 2 and 1, and the cases' cumulative shares."""
+        self.recent = self.by_outcomes.take(self.row, axis=0)
+        return self.after_two.take(self.slot_two), self.after_one.take(self.slot_one), self.overall + self.recent
+
+    def learn(self, case: np.ndarray, ids: np.ndarray) -> None:
+        seen = _SEEN.take(case, axis=0)
+        self.overall += (seen - self.overall) >> 5
+        self.by_outcomes[self.row] = self.recent + ((seen - self.recent) >> 4)
+        outcome = np.minimum(case, 2)
+        self.row = self.first_row + 3 * self.outcome + outcome
+        self.outcome = outcome
+        self.after_two[self.slot_two] = ids
+        self.after_one[self.slot_one] = ids
+        mixed = ids * 40503
+        self.slot_one = self.first_slot + ((mixed >> 4) & (_SLOTS - 1))
+        self.slot_two = self.first_slot + (((mixed + self.last * 9973) >> 3) & (_SLOTS - 1))
+        self.last = ids
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """``ids`` (0 to 131,070) as a run of blocks of 2,048 ids."""
+    """``ids`` (0 to 131,070) as a run of blocks of at most 2,048 ids."""
     if not len(ids):
         return b""
     if ids.min() < 0 or ids.max() >= (1 << MAGNITUDES) - 1:
         raise ValueError("ids must lie between 0 and 131,070")
-    lengths = _lengths(len(ids))
-    columns = np.zeros(len(lengths) * BLOCK_IDS, np.int64)
+    blocks = -(-len(ids) // BLOCK_IDS)
+    steps = -(-len(ids) // blocks)
+    columns = np.zeros(blocks * steps, np.int64)  # zeros fill the last block
     columns[:len(ids)] = ids
-    columns = np.ascontiguousarray(columns.reshape(-1, BLOCK_IDS).T)
+    columns = np.ascontiguousarray(columns.reshape(blocks, steps).T)
     magnitudes = np.frexp(columns + 1.0)[1].astype(np.int64) - 1
-    model = _Model(len(lengths))
-    low, width = np.zeros(len(lengths), np.uint64), np.full(len(lengths), 2**64 - 1, np.uint64)
-    digits, at = np.zeros((len(lengths), 3 * BLOCK_IDS + 8), "<u2"), np.zeros(len(lengths), np.int64)
-
-    for step in range(lengths[0]):
-        n = len(lengths) if step < lengths[-1] else len(lengths) - 1
-        now, magnitude = columns[step, :n], magnitudes[step, :n]
-        second, first, counts = model.predict(n)
+    places = columns + 1 - (1 << magnitudes)
+    model = _Model(blocks)
+    low, width = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
+    digits, at = np.zeros((blocks, steps + 2), np.uint64), np.zeros(blocks, np.int64)
+    row = np.arange(blocks) * (_CASES + 1)
+
+    for now, magnitude, place in zip(columns, magnitudes, places):
+        second, first, shares = model.predict()
         case = np.where(now == second, 0, np.where(now == first, 1, 2 + magnitude))
-        bits = np.where(case < 2, 0, magnitude)
-        place = np.where(case < 2, 0, now + 1 - (1 << magnitude))
-        rows = model.rows[:n]
-        start, end = counts[rows, case], counts[rows, case + 1]
-        unit = width[:n] // (counts[:, -1].astype(np.uint64) << np.uint64(_PLACE_BITS))
-        share = (end - start) << (_PLACE_BITS - bits)
-        low[:n] += unit * ((start << _PLACE_BITS) + share * place).astype(np.uint64)
-        width[:n] = unit * share.astype(np.uint64)
-        while len(out := _shifting(low[:n], width[:n])):
-            digits[out, at[out]] = low[out] >> np.uint64(48)
-            at[out] += 1
-            low[out] <<= _DIGIT
-            width[out] <<= _DIGIT
-        model.learn(n, case, now)
-    for shift in (48, 32, 16, 0):
-        digits[model.rows, at] = (low >> np.uint64(shift)) & np.uint64(0xFFFF)
-        at += 1
-    coded = [row[:size].tobytes() for row, size in zip(digits, at)]
-    heads = np.array([(n, len(c), zlib.crc32(c)) for n, c in zip(lengths, coded)], _HEAD)
-    return np.array([len(coded)], "<u4").tobytes() + heads.tobytes() + b"".join(coded)
+        start = shares.take(row + case).astype(np.int64)
+        share = (shares.take(row + case + 1) - start) << (_PLACE_BITS - np.where(case < 2, 0, magnitude))
+        unit = width >> _SHARE_BITS
+        before = low
+        low = low + unit * ((start << _PLACE_BITS) + share * np.where(case < 2, 0, place)).astype(np.uint64)
+        width = unit * share.astype(np.uint64)
+        carried = np.flatnonzero(low < before)
+        digits[carried, at[carried] - 1] += np.uint64(1)
+        settled = np.flatnonzero(width >> _DIGIT == 0)
+        digits[settled, at[settled]] = low[settled] >> _DIGIT
+        at[settled] += 1
+        low[settled] <<= _DIGIT
+        width[settled] <<= _DIGIT
+        model.learn(case, now)
+    digits[np.arange(blocks), at] = low >> _DIGIT
+    digits[np.arange(blocks), at + 1] = low & np.uint64(2**32 - 1)
+    while (carries := digits >> _DIGIT).any():
+        digits &= np.uint64(2**32 - 1)
+        digits[:, :-1] += carries[:, 1:]
+    coded = [block[:size].tobytes() for block, size in zip(digits.astype("<u4"), at + 2)]
+    heads = np.array([(len(c), zlib.crc32(c)) for c in coded], _HEAD)
+    return np.array([len(ids), blocks], "<u4").tobytes() + heads.tobytes() + b"".join(coded)
 
 
 def decode_ids(coded: bytes) -> np.ndarray:
     """The ids that ``encode_ids`` was given; ValueError if a block's checksum does not agree."""
     if not coded:
         return np.zeros(0, np.int64)
-    blocks = int(np.frombuffer(coded, "<u4", 1)[0])
-    heads = np.frombuffer(coded, _HEAD, blocks, 4)
-    begins = 4 + heads.nbytes + np.append(0, np.cumsum(heads["bytes"], dtype=np.int64))
-    digits = np.zeros((blocks, int(heads["bytes"].max()) // 2 + 4), np.uint64)
-    for row, (a, b) in enumerate(zip(begins[:-1], begins[1:])):
-        if zlib.crc32(coded[a:b]) != heads["crc32"][row] or len(coded) < b:
-            raise ValueError(f"block {row} is damaged")
-        digits[row, :(b - a) // 2] = np.frombuffer(coded, "<u2", (b - a) // 2, a)
-    lengths = heads["ids"].astype(np.int64)
+    total, blocks = np.frombuffer(coded, "<u4", 2).tolist()
+    heads = np.frombuffer(coded, _HEAD, blocks, 8)
+    begins = 8 + heads.nbytes + np.append(0, np.cumsum(heads["bytes"], dtype=np.int64))
+    digits = np.zeros((blocks, int(heads["bytes"].max()) // 4 + 1), np.uint64)
+    for block, (a, b) in enumerate(zip(begins[:-1], begins[1:])):
+        if zlib.crc32(coded[a:b]) != heads["crc32"][block] or len(coded) < b:
+            raise ValueError(f"block {block} is damaged")
+        digits[block, :(b - a) // 4] = np.frombuffer(coded, "<u4", (b - a) // 4, a)
     model = _Model(blocks)
-    low, width = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    code = (digits[:, 0] << np.uint64(48)) | (digits[:, 1] << np.uint64(32)) | (digits[:, 2] << np.uint64(16)) | digits[:, 3]
-    at = np.full(blocks, 4)
-    ids = np.zeros((BLOCK_IDS, blocks), np.int64)
-
-    for step in range(lengths[0]):
-        n = blocks if step < lengths[-1] else blocks - 1
-        second, first, counts = model.predict(n)
-        unit = width[:n] // (counts[:, -1].astype(np.uint64) << np.uint64(_PLACE_BITS))
-        value = ((code[:n] - low[:n]) // unit).astype(np.int64)
-        rows = model.rows[:n]
-        case = (counts[:, 1:] <= (value >> _PLACE_BITS)[:, None]).sum(axis=1)
+    above_low, width = (digits[:, 0] << _DIGIT) | digits[:, 1], np.full(blocks, 2**64 - 1, np.uint64)
+    at = np.full(blocks, 2)
+    ids = np.zeros((-(-total // blocks), blocks), np.int64)
+    row = np.arange(blocks) * (_CASES + 1)
+
+    for step in range(len(ids)):
+        second, first, shares = model.predict()
+        unit = width >> _SHARE_BITS
+        value = (above_low // unit).astype(np.int64)
+        case = (shares > (value >> _PLACE_BITS).astype(np.int16)[:, None]).argmax(axis=1) - 1
         bits = np.maximum(case - 2, 0)
-        start = counts[rows, case]
-        share = (counts[rows, case + 1] - start) << (_PLACE_BITS - bits)
+        start = shares.take(row + case).astype(np.int64)
+        share = (shares.take(row + case + 1) - start) << (_PLACE_BITS - bits)
         place = (value - (start << _PLACE_BITS)) // share
         now = np.where(case == 0, second, np.where(case == 1, first, (1 << bits) - 1 + place))
-        low[:n] += unit * ((start << _PLACE_BITS) + share * place).astype(np.uint64)
-        width[:n] = unit * share.astype(np.uint64)
-        while len(out := _shifting(low[:n], width[:n])):
-            code[out] = (code[out] << _DIGIT) | digits[out, at[out]]
-            at[out] += 1
-            low[out] <<= _DIGIT
-            width[out] <<= _DIGIT
-        ids[step, :n] = now
-        model.learn(n, case, now)
-    return ids.T.ravel()[:lengths.sum()]
+        above_low -= unit * ((start << _PLACE_BITS) + share * place).astype(np.uint64)
+        width = unit * share.astype(np.uint64)
+        settled = np.flatnonzero(width >> _DIGIT == 0)
+        above_low[settled] = (above_low[settled] << _DIGIT) | digits[settled, at[settled]]
+        at[settled] += 1
+        width[settled] <<= _DIGIT
+        ids[step] = now
+        model.learn(case, now)
+    return ids.T.ravel()[:total]
