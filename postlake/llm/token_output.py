@@ -7,11 +7,12 @@ executor costs only its own tasks, and any storage that Spark reaches will do.
 
 from __future__ import annotations
 
-import re
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,67 +20,24 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from tokenizers import Tokenizer
 
 from postlake.llm.id_codec import decode_ids, encode_ids
-from postlake.llm.wordstream import find_words, pieces, text_bytes
+from postlake.llm.wordstream import pieces
 
 CHUNK_IDS = 1 << 20
-MOST_CACHED_WORDS = 200_000
+PIECE_BYTES = 1 << 18
 
 
-#: A letter or digit followed by signs that no tokenizer joins with it.
-_CLOSING = re.compile(r"(.*[^\W_])([.,;:!?%&$#*]+)", re.DOTALL)
-
-
-class WordTokenizer:
-    """Encodes whole texts, each distinct word once.
-
-    For tokenizers that split texts at white space and between words and signs, and drop white space:
-    a text's ids are then those of its words, without and with closing signs, one after another.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.parts: dict[str, list[int]] = {}
-        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
-
-    def _learn(self, words: list[tuple[int, str]]) -> None:
-        cut = [m.groups() if (m := _CLOSING.fullmatch(word)) else (word,) for _, word in words]
-        new = list({part for parts in cut for part in parts} - self.parts.keys())
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.parts.update((part, e.ids) for part, e in zip(new, coded))
-        ids = [[i for part in parts for i in self.parts[part]] for parts in cut]
-        self.known.update((name, len(self.bounds) - 1 + n) for n, (name, _) in enumerate(words))
-        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in ids]))
-        self.ids = np.append(self.ids, np.fromiter((i for x in ids for i in x), np.int32))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts``, and the number of each text's ids."""
-        data = text_bytes(texts)
-        words = find_words(data)
-        names, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > MOST_CACHED_WORDS:
-            self.clear()
-        new = [(name, data.data[words.starts[at]:words.ends[at]].tobytes().decode())
-               for name, at in zip(names.tolist(), first.tolist()) if name not in self.known]
-        if new:
-            self._learn(new)
-        word = np.array([self.known[name] for name in names.tolist()], np.int64)[place]
-        sizes = self.bounds[word + 1] - self.bounds[word]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.arange(total) + np.repeat(self.bounds[word] - ends + sizes, sizes)]
-        sums = np.append(0, ends)
-        return ids, sums[words.bounds[1:]] - sums[words.bounds[:-1]]
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``texts``, each text's closed by ``end_id``, and the number of each text's ids."""
+    coded = tokenizer.encode_batch_fast(pc.fill_null(texts, "").to_pylist(), add_special_tokens=False)
+    ids = [np.array([*text.ids, end_id], np.int32) for text in coded]
+    return np.concatenate(ids), np.array([len(i) for i in ids], np.int32)
 
 
 def write_token_ids(documents: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode every text and write the ids to ``path``, ordered by ``doc_id``; null ids come first.
 
     ``end_id`` closes each document. A null text counts as empty. Repeated rows are written each.
-    ``tokenizer_file`` is read here and sent to the tasks; see ``WordTokenizer`` for what it must do.
+    ``tokenizer_file`` is read here and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -88,7 +46,8 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer_file: str, end_id
                          StructField("doc_ids", ArrayType(documents.schema["doc_id"].dataType))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = WordTokenizer(definition), TaskContext.get().partitionId()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        tokenizer, part = Tokenizer.from_str(definition), TaskContext.get().partitionId()
         waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         chunk = 0
 
@@ -101,10 +60,8 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer_file: str, end_id
                  pa.ListArray.from_arrays(one_list, pa.array(sizes, pa.int32())), pa.array([encode_ids(ids)], pa.binary()),
                  pa.ListArray.from_arrays(one_list, owners)], names=schema.names)
 
-        for piece in pieces(batches, most=1 << 20):
-            ids, sizes = tokenizer.encode(piece.column("text"))
-            ids = np.insert(ids, np.cumsum(sizes), end_id)
-            waiting.append((piece.column("doc_id"), ids, sizes + 1))
+        for piece in pieces(batches, most=PIECE_BYTES):
+            waiting.append((piece.column("doc_id"), *encode_texts(tokenizer, piece.column("text"), end_id)))
             if sum(len(w[1]) for w in waiting) >= CHUNK_IDS:
                 yield coded()
                 waiting, chunk = [], chunk + 1
