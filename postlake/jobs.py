@@ -23,10 +23,12 @@ from postlake.functions.text import unify_content
 from postlake.functions.times import event_date, hour_of_day, parse_event_time
 from postlake.operators import features as feat
 from postlake.operators.curate import curate_canonical_posts, curate_posts, dedup_posts
+from postlake.operators.emerging import emerging_hashtags
 from postlake.operators.hashtags import daily_hashtag_counts, hashtag_ranking, post_hashtag_ranks
 from postlake.operators.hashtags import top_mentioned_accounts
 from postlake.operators.language import fit_language_profiles, language_detector_accuracy
 from postlake.operators.staging import stage_posts, with_raw_columns
+from postlake.operators.subreddits import post_origins
 from postlake.operators.toxicity import censor_profanity, score_toxicity
 from postlake.operators.users import cross_platform_authors, user_activity
 from postlake.plans import pipeline, reports
@@ -487,3 +489,13 @@ def content_length_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Engagement and toxicity per platform by band of cleaned-text length."""
     curated = curated_posts(spark, folder)
     return reports.content_length_engagement(feat.build_post_features(curated, _lexicon(spark, folder)), curated)
+
+
+def subreddit_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, engagement and toxicity per subreddit and post type."""
+    return reports.subreddit_activity(post_features(spark, folder), post_origins(_raw(spark, folder)))
+
+
+def rising_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's fastest-rising hashtags per platform, compared with the four weeks before."""
+    return emerging_hashtags(curated_posts(spark, folder))

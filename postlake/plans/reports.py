@@ -169,3 +169,16 @@ def content_length_engagement(features: DataFrame, curated: DataFrame) -> DataFr
         _flagged("is_trending").alias("trending_posts"),
         F.round(F.avg("toxicity_score"), 4).alias("avg_toxicity"),
     ).orderBy("platform", band_order)
+
+
+def subreddit_activity(features: DataFrame, origins: DataFrame) -> DataFrame:
+    """Posts, mean engagement % and mean toxicity per subreddit and post type; NULL is a value of its own.
+
+    ``origins`` gives each post's ``subreddit`` and ``tipo_post``.
+    """
+    posts = features.where(F.col("platform") == "reddit").select("post_id", "engagement_rate", "toxicity_score")
+    return posts.join(origins, "post_id", "left").groupBy("subreddit", "tipo_post").agg(
+        F.count(F.lit(1)).alias("posts"),
+        _pct("engagement_rate").alias("avg_engagement_pct"),
+        F.round(F.avg("toxicity_score"), 4).alias("avg_toxicity"),
+    )
