@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from postlake.llm.decontamination import benchmark_leaks
 from postlake.llm.languages import fit_languages, identify_languages
+from postlake.llm.license_scan import scan_licenses
 from postlake.llm.mixing import mix_sources
 from postlake.llm.near_duplicates import near_duplicates
 from postlake.llm.quality_classifier import fit_quality, score_quality
 from postlake.llm.quality_rules import apply_quality_rules
 from postlake.llm.samples import remainder
 from postlake.llm.secret_scan import find_secrets
+from postlake.llm.source_divergence import source_divergences
 from postlake.llm.token_output import read_token_ids, write_token_ids
 from postlake.llm.toxicity import fit_toxicity, score_toxicity
 from postlake.llm.url_filter import UrlRule, fit_urls, judge_urls, labelled_urls
@@ -120,3 +122,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return find_secrets(table(spark, folder, "documents")).select(
         "doc_id", *map(number_of, basic), F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    return scan_licenses(table(spark, folder, "documents"))
+
+
+def source_word_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's words differ from those of the other sources of its language."""
+    return source_divergences(table(spark, folder, "documents"))
