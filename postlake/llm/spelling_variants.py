@@ -2,9 +2,10 @@
 
 Words are arranged in a trie by how often they hold the letters of one group after another. One edit
 adds at most one letter to one group and takes at most one from another, so a depth-first search
-with a budget of one surplus and one deficit letter reaches every word one edit away, and the few
-words at the leaves are then compared letter by letter. The first levels of the trie are the shards
-that Spark deals out; each search visits the shards that its budget reaches.
+with a budget of one surplus and one deficit letter reaches every word one edit away, and the
+words at the leaves are then compared letter by letter. Words that are looked for form a trie of
+their own, so those with equal counts descend together. The first levels of the trie are the shards
+that Spark deals out; each word is looked for in the shards that its budget reaches.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,8 +32,12 @@ MERGE_WORDS = 200_000
 #: Letters counted together, the most telling first; all others form a last group.
 LETTER_GROUPS = ("e", "a", "n", "t", "i", "o", "s", "r", "h", "d", "l", "u", "cm", "gb", "pfw")
 GROUP_OF = {letter: i for i, group in enumerate(LETTER_GROUPS) for letter in group}
-#: Words that one shard should hold on average, and at most in one trie; a further level about halves the shards.
-SHARD_WORDS, TRIE_WORDS = 4_000, 20_000
+#: Words that one shard should hold on average, and the shards that one more level makes of one.
+SHARD_WORDS, BRANCHES = 30_000, 3
+#: Words in one trie at most.
+TRIE_WORDS = 60_000
+#: An edit leaves this many letters of a word alike at its beginning or at its end.
+HALF = LEAST_LETTERS // 2
 
 
 def _as_batch(words: Counter[str]) -> pa.RecordBatch:
@@ -92,50 +99,52 @@ def one_edit_apart(a: str, b: str) -> bool:
     return len(a) - len(b) < 2 and a != b and a[same + 1:] == b[same + (len(a) == len(b)):]
 
 
-def plant(trie: dict, word: str, n: int) -> None:
-    """Add ``word`` at the leaf that its letter counts lead to."""
-    *inner, last = letter_counts(word)
-    for count in inner:
-        trie = trie.setdefault(count, {})
-    trie.setdefault(last, []).append((word, n))
+def planted(words: Iterable[tuple[str, int]]) -> dict:
+    """A trie of ``words`` by letter counts, with lists of words and occurrences as leaves."""
+    trie: dict = {}
+    for word, n in words:
+        node, (*inner, last) = trie, letter_counts(word)
+        for count in inner:
+            node = node.setdefault(count, {})
+        node.setdefault(last, []).append((word[:HALF], word[-HALF:], word, n))
+    return trie
 
 
-def near_words(trie: dict, word: str) -> list[tuple[str, int]]:
-    """The words of ``trie`` one edit from ``word``, by depth-first search."""
-    counts, found = letter_counts(word), []
-    stack = [(trie, 0, 1, 1)]
+def near_pairs(searches: dict, words: dict) -> Iterator[tuple[str, str, int]]:
+    """Every word of trie ``searches`` with each word of trie ``words`` one edit away, and its occurrences."""
+    stack = [(searches, words, 0, 1, 1)]
     while stack:
-        node, level, surplus, deficit = stack.pop()
-        if level == len(counts):
-            found += [(other, n) for other, n in node if one_edit_apart(word, other)]
+        wanted, known, level, surplus, deficit = stack.pop()
+        if level > len(LETTER_GROUPS):
+            for head, tail, word, _ in wanted:
+                yield from ((word, other, n) for start, end, other, n in known
+                            if (start == head or end == tail) and one_edit_apart(word, other))
             continue
-        count = counts[level]
-        if count in node:
-            stack.append((node[count], level + 1, surplus, deficit))
-        if surplus and count + 1 in node:
-            stack.append((node[count + 1], level + 1, 0, deficit))
-        if deficit and count - 1 in node:
-            stack.append((node[count - 1], level + 1, surplus, 0))
-    return found
+        for count, below in wanted.items():
+            if count in known:
+                stack.append((below, known[count], level + 1, surplus, deficit))
+            if surplus and count + 1 in known:
+                stack.append((below, known[count + 1], level + 1, 0, deficit))
+            if deficit and count - 1 in known:
+                stack.append((below, known[count - 1], level + 1, surplus, 0))
 
 
 def _searches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by shard and block, words before searches: plant the words, then answer the searches."""
-    trie, current = {}, None
-    for batch in batches:
-        rows = zip(*(batch.column(c).to_pylist() for c in ("shard", "block", "search", "word", "n")))
-        answers = []
-        for shard, block, search, word, n in rows:
-            if (shard, block) != current:
-                trie, current = {}, (shard, block)
-            if not search:
-                plant(trie, word, n)
-            elif near := near_words(trie, word):
-                best = min(near, key=lambda found: (-found[1], found[0]))
-                answers.append((word, len(near), *best))
-        columns = list(zip(*answers)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64()))],
-                                         names=["word", "n_near", "form", "form_n"])
+    """Rows sorted by shard and block, its words before those looked for."""
+    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("shard", "block", "search", "word", "n"))))
+    place, words = None, {}
+    for (*at, search), group in groupby(rows, key=itemgetter(0, 1, 2)):
+        pairs = (row[3:] for row in group)
+        if not search:
+            place, words = at, planted(pairs)
+        while search and at == place and (some := list(islice(pairs, TRIE_WORDS))):
+            best: dict[str, tuple[int, int, str]] = {}
+            for word, other, n in near_pairs(planted(some), words):
+                seen, most, form = best.get(word, (0, 0, ""))
+                best[word] = (seen + 1, n, other) if (-n, other) < (-most, form) else (seen + 1, most, form)
+            columns = [best, *zip(*best.values())] if best else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.string()))],
+                                             names=["word", "n_near", "form_n", "form"])
 
 
 def near_word_summary(words: DataFrame) -> DataFrame:
@@ -143,14 +152,14 @@ def near_word_summary(words: DataFrame) -> DataFrame:
 
     ``words`` has distinct ``word`` and ``n``, and is read several times.
     """
-    levels = min(len(LETTER_GROUPS), max(1, math.ceil(math.log2(max(1, words.count()) / SHARD_WORDS))))
+    levels = min(len(LETTER_GROUPS), max(1, math.ceil(math.log(max(1, words.count()) / SHARD_WORDS, BRANCHES))))
     routed = written(words.mapInArrow(_routes(levels), "word string, n long, shard binary, search boolean"), "routes")
     shards = routed.where("not search").groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / TRIE_WORDS).cast("int").alias("blocks"))
     own = F.array(F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int"))
     dealt = routed.join(shards, "shard").select("shard", "search", "word", "n", F.explode(
         F.when(F.col("search"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)).alias("block"))
     answers = dealt.repartition("shard", "block").sortWithinPartitions("shard", "block", "search").mapInArrow(
-        _searches, "word string, n_near long, form string, form_n long")
+        _searches, "word string, n_near long, form_n long, form string")
     return answers.groupBy("word").agg(
         F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("form_n")).alias("order"), "form")).alias("best")).select(
         "word", "n_near", "best.form", (-F.col("best.order")).alias("form_n"))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from postlake.llm.license_scan import scan_licenses
 from postlake.llm.source_divergence import source_divergences
-from postlake.llm.spelling_variants import near_words, plant, spelling_variants
+from postlake.llm.spelling_variants import near_pairs, planted, spelling_variants
 
 LOWER = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
 GRANT = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
@@ -79,11 +79,10 @@ def edits(word, letters):
 
 def test_trie_finds_every_near_word():
     random.seed(3)
-    words = {"".join(random.choices("eaéz", k=random.randrange(3, 7))) for _ in range(400)}
-    trie = {}
-    for word in words:
-        plant(trie, word, 1)
-    assert all(sorted(w for w, _ in near_words(trie, word)) == sorted(edits(word, "eaéz") & words) for word in words)
+    words = {"".join(random.choices("eaz", k=random.randrange(6, 9))) for _ in range(600)}
+    trie = planted((word, 1) for word in words)
+    found = sorted((word, other) for word, other, _ in near_pairs(trie, trie))
+    assert found == sorted((word, other) for word in words for other in edits(word, "eaz") & words)
 
 
 def test_variants_follow_chains_to_their_root(spark):
