@@ -47,10 +47,13 @@ def build_post_features(curated: DataFrame, lexicon: DataFrame,
     posting frequency to 4, author mean engagement to 6; toxicity of the cleaned content.
     """
     posts = post_engagement_metrics(curated, thresholds)
-    ranks = post_hashtag_ranks(curated)
     users = user_activity(posts.select("user_id", "event_date", "engagement_rate"))
-    scored = score_toxicity(posts, lexicon, text_col="content")
-    joined = scored.join(ranks, "post_id", "left").join(users, "user_id", "left")
+    return joined_features(score_toxicity(posts, lexicon, text_col="content"), post_hashtag_ranks(curated), users)
+
+
+def joined_features(posts: DataFrame, ranks: DataFrame, users: DataFrame) -> DataFrame:
+    """Posts with their metrics and toxicity, joined with tag ranks and author totals, in the features layout."""
+    joined = posts.join(ranks, "post_id", "left").join(users, "user_id", "left")
     out = joined.select(
         "post_id", "platform", "detected_language", "event_date",
         hour_of_day("event_timestamp").alias("hour_of_day"), "user_id",
@@ -70,23 +73,22 @@ def build_post_features(curated: DataFrame, lexicon: DataFrame,
 def build_simple_features(curated: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Direct variant's features over curated canonical posts, unrounded except toxicity.
 
-    Authors are taken exactly as given ('Ana' and 'ana' differ; posts without an author form
-    one group of their own).
+    Authors are taken exactly as given ('Ana' and 'ana' differ). Posts without an author belong to
+    none: their author columns are NULL and their posting frequency is 0.
     """
     posts = simple_engagement_metrics(curated)
     ranks = post_hashtag_ranks(curated)
     users = user_activity(posts.select("user_id", "event_date", "engagement_rate"), count_type="bigint")
     scored = score_toxicity(posts, lexicon, text_col="content_clean")
-    with_ranks = scored.join(ranks, "post_id", "left")
-    joined = with_ranks.join(users.withColumnRenamed("user_id", "_user"),
-                             with_ranks["user_id"].eqNullSafe(F.col("_user")), "left")
+    joined = scored.join(ranks, "post_id", "left").join(users, "user_id", "left")
     out = joined.select(
         "post_id", "platform", "detected_language", "event_date",
         hour_of_day("event_timestamp").alias("hour_of_day"), "user_id",
         "engagement_rate", "virality_score", "is_trending",
         F.coalesce(F.array_size("hashtags"), F.lit(0)).alias("hashtag_count"),
         "avg_hashtag_rank", "best_hashtag_rank", "total_posts_by_user", "active_days",
-        "posting_frequency", "avg_engagement_per_user", "toxicity_score", "is_toxic", "ingestion_timestamp",
+        F.when(F.col("user_id").isNull(), 0.0).otherwise(F.col("posting_frequency")).alias("posting_frequency"),
+        "avg_engagement_per_user", "toxicity_score", "is_toxic", "ingestion_timestamp",
     )
     return _typed(out, SIMPLE_FEATURES_DDL)
 

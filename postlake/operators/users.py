@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from postlake.functions.metrics import posting_frequency
 
 
-def user_activity(posts: DataFrame, rate_col: str = "engagement_rate", count_type: str = "int") -> DataFrame:
-    """(user_id, total_posts_by_user, active_days, posting_frequency, avg_engagement_per_user).
+def daily_activity(posts: DataFrame, rate_col: str = "engagement_rate", sum_type: str = "double") -> DataFrame:
+    """(user_id, event_date, posts, rate_sum, rated): one row per author and day.
 
-    Two partial aggregations, first per (user, day) and then per user, so the exact distinct
-    day count needs no distinct aggregate and a hot author is combined on the map side. The
-    mean engagement skips NULL rates and is NULL without any.
+    These rows add up over disjoint sets of posts; with a decimal ``sum_type`` they do so exactly.
     """
-    daily = posts.groupBy("user_id", "event_date").agg(
-        F.count(F.lit(1)).alias("_posts"),
-        F.sum(F.col(rate_col).cast("double")).alias("_rate_sum"),
-        F.count(rate_col).alias("_rated"))
+    return posts.groupBy("user_id", "event_date").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum(F.col(rate_col).cast(sum_type)).alias("rate_sum"),
+        F.count(rate_col).alias("rated"))
+
+
+def activity_totals(daily: DataFrame, count_type: str = "int") -> DataFrame:
+    """Author totals over all days of ``daily_activity``."""
     users = daily.groupBy("user_id").agg(
-        F.sum("_posts").alias("_total"), F.count("event_date").alias("_days"),
-        F.sum("_rate_sum").alias("_rate_sum"), F.sum("_rated").alias("_rated"))
+        F.sum("posts").alias("_total"), F.count("event_date").alias("_days"),
+        F.sum("rate_sum").cast("double").alias("_rate_sum"), F.sum("rated").alias("_rated"))
     return users.select(
         "user_id",
         F.col("_total").cast(count_type).alias("total_posts_by_user"),
@@ -31,6 +33,16 @@ def user_activity(posts: DataFrame, rate_col: str = "engagement_rate", count_typ
     )
 
 
+def user_activity(posts: DataFrame, rate_col: str = "engagement_rate", count_type: str = "int") -> DataFrame:
+    """(user_id, total_posts_by_user, active_days, posting_frequency, avg_engagement_per_user).
+
+    Two partial aggregations, first per (user, day) and then per user, so the exact distinct
+    day count needs no distinct aggregate and a hot author is combined on the map side. The
+    mean engagement skips NULL rates and is NULL without any.
+    """
+    return activity_totals(daily_activity(posts, rate_col), count_type)
+
+
 def cross_platform_authors(curated: DataFrame) -> DataFrame:
     """Authors other than '' with posts on two or more platforms: platforms, n_platforms, posts."""
     per_platform = curated.where(F.col("user_id") != "").groupBy("user_id", "platform").agg(

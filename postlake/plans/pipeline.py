@@ -21,7 +21,7 @@ from postlake.operators.staging import stage_posts
 from postlake.plans import reports
 from postlake.schemas import CANONICAL_CURATED_DDL, CURATED_DDL, FEATURES_DDL, SIMPLE_FEATURES_DDL, STAGING_DDL
 from postlake.session import use_utc
-from postlake.sources.layers import export_csv, overwrite_partitions, read_partitioned, register_table, write_layer
+from postlake.sources.layers import CSV_OPTIONS, export_csv, overwrite_partitions, read_partitioned, register_table, write_layer
 
 FEATURES_VIEW = "features_social_posts"
 DATE_PLATFORM = ["event_date", "platform"]
@@ -169,7 +169,7 @@ def publish_reports(spark: SparkSession, features_path: str, out_dir: str) -> Da
     for name, build in REPORTS.items():
         target = f"{out_dir}/{name}"
         export_csv(build(features), target)
-        summaries.append(spark.read.option("header", True).csv(target).agg(F.count(F.lit(1)).alias("rows")).select(
+        summaries.append(spark.read.options(**CSV_OPTIONS).csv(target).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.lit(target).alias("path"), "rows"))
     out = summaries[0]
     for s in summaries[1:]:

@@ -102,16 +102,22 @@ def register_table(spark: SparkSession, path: str, name: str, schema: str | None
     return df
 
 
+#: CSV that gives back what was written: NULL and '' differ, outer spaces, quotes and line breaks stay.
+#: Only a text that is exactly ``\N`` comes back as NULL.
+CSV_OPTIONS = {"header": True, "nullValue": "\\N", "escape": '"', "multiLine": True, "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A report that ``export_csv`` saved, in its saved order."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def export_csv(report: DataFrame, path: str) -> None:
     """Save a report as one CSV file with a header line (reports are small by construction).
 
-    Arrays are joined with '|', since CSV holds only scalars.
+    Arrays are joined with '|', since CSV holds only scalars; NULL is written as ``\\N``.
     """
     cols = [F.array_join(F.col(f.name), "|").alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
             for f in report.schema.fields]
-    report.select(*cols).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    report.select(*cols).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

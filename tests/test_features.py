@@ -134,11 +134,12 @@ def test_active_users_order_and_grain(spark, curated):
     assert rows[0]["engagement_promedio_pct"] == pytest.approx(5.83)
 
 
-def test_simple_features_group_missing_authors(spark, curated):
+def test_simple_features_without_author(spark, curated):
     lexicon = spark.createDataFrame([("zzz", "en")], "term string, lang string")
     df = curated.withColumn("user_id", F.when(F.col("post_id").isin("p4", "p5"), F.lit(None)).otherwise("user_id"))
-    got = by_id(feat.build_simple_features(df, lexicon), ["total_posts_by_user", "active_days"])
-    assert got["p4"] == (2, 2) and got["p1"] == (3, 2)
+    got = by_id(feat.build_simple_features(df, lexicon),
+                ["total_posts_by_user", "active_days", "avg_engagement_per_user", "posting_frequency"])
+    assert got["p4"] == got["p5"] == (None, None, None, 0.0) and got["p1"][:2] == (3, 2)
 
 
 def test_content_length_bands(spark, curated):

@@ -51,3 +51,10 @@ def test_undelimited_objects(spark, scratch):
     assert sorted(r["object_index"] for r in df.collect()) == [0, 1, 2]
     assert staged_ids(df) == ["i1", "r1", "x1"]
     assert df.where(F.col("id") == "r1").first()["body"] == "cuerpo con }{ dentro"
+
+
+def test_csv_gives_back_what_was_written(spark, scratch):
+    texts = ["", None, "  outer ", 'a "b", c', "two\nlines\r\n", "back\\slash", '"', ","]
+    report = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    export_csv(report, scratch + "/report")
+    assert [r.text for r in read_csv_report(spark, scratch + "/report", report.schema).collect()] == texts
