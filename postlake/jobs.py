@@ -33,15 +33,18 @@ from postlake.operators.toxicity import censor_profanity, score_toxicity
 from postlake.operators.users import cross_platform_authors, user_activity
 from postlake.plans import pipeline, reports
 from postlake.operators import approx, audit
+from postlake.plans.incremental import current_features, update_layers
+from postlake.plans.pipeline import DATE_PLATFORM, FEATURES_VIEW
 from postlake.plans.pipeline import LayerRun, features_for_dates, publish_reports, read_features
 from postlake.plans.pipeline import read_simple_features, run_direct_layers, run_post_layers
 from postlake.plans.stream_flow import STAGED_RECORD_DDL, stream_to_features
-from postlake.schemas import CANONICAL_CURATED_DDL, CURATED_DDL, STAGING_DDL
+from postlake.schemas import CANONICAL_CURATED_DDL, CURATED_DDL, FEATURES_DDL, STAGING_DDL, struct_of
 from postlake.session import run_folder, use_utc
-from postlake.sources.layers import export_csv, read_csv_report, read_partitioned
+from postlake.sources.layers import export_csv, publish_table, read_csv_report, read_partitioned
 from postlake.sources.payloads import fragments, parse_posts, quarantined_fragments, split_payloads
 from postlake.sources.tables import read_table
 from postlake.streaming.landing import await_all, land_post_stream, read_landed, read_stream_table, stage_stream
+from postlake.streaming.trends import count_arriving_hashtags, hashtag_trends
 
 
 # ---------------------------------------------------------------- shared chain
@@ -499,3 +502,35 @@ def subreddit_activity(spark: SparkSession, folder: str) -> DataFrame:
 def rising_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's fastest-rising hashtags per platform, compared with the four weeks before."""
     return emerging_hashtags(curated_posts(spark, folder))
+
+
+def update_layers_in_batches(spark: SparkSession, folder: str, cuts: list[str] | None = None) -> DataFrame:
+    """The features layer after the raw posts have come in as batches, each read once, oldest first.
+
+    ``cuts`` are landing times that end a batch each; by default three batches share the landing span.
+    """
+    raw, root = _raw(spark, folder), run_folder(spark, "update_layers")
+    profiles, lexicon = _profiles(spark, folder), _lexicon(spark, folder)
+    ends = [F.lit(cut).cast("timestamp") for cut in cuts or [landing_cutoff(raw, 1 / 3), landing_cutoff(raw, 2 / 3)]]
+    number = sum(((F.col("landed_at") > end).cast("int") for end in ends), F.lit(0))
+    for batch in range(len(ends) + 1):
+        update_layers(spark, raw.where(number == batch), f"batch {batch}", profiles, lexicon, root)
+    return current_features(spark, root)
+
+
+def live_hashtag_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct posts per arrival hour, platform and hashtag, counted over the post stream as it arrives."""
+    use_utc(spark)
+    root = run_folder(spark, "live_hashtag_trends")
+    count_arriving_hashtags(read_stream_table(spark, folder, "post_stream"), f"{root}/counts", f"{root}/_checkpoints",
+                            trigger=None).awaitTermination()
+    return hashtag_trends(spark, f"{root}/counts")
+
+
+def publish_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The features layer as a catalog table, read by name from a session of its own."""
+    name = f"{spark.catalog.currentDatabase()}.{FEATURES_VIEW}"
+    publish_table(spark, _run_layers(spark, folder).paths["features"], name, FEATURES_DDL, DATE_PLATFORM)
+    reader = spark.newSession()
+    use_utc(reader)
+    return reader.table(name).select(*struct_of(FEATURES_DDL).fieldNames())

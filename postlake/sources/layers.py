@@ -20,8 +20,9 @@ def read_json_documents(spark: SparkSession, path: str, schema: str | None = Non
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Raw posts with one JSON object per line."""
-    return spark.read.schema(schema or RAW_POST_DDL).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+    """Raw posts with one JSON object per line, in files found recursively."""
+    return (spark.read.schema(schema or RAW_POST_DDL).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+            .option("recursiveFileLookup", True).json(path))
 
 
 def read_parquet_tree(spark: SparkSession, path: str, merge: bool = False, schema: str | None = None) -> DataFrame:
@@ -102,6 +103,20 @@ def register_table(spark: SparkSession, path: str, name: str, schema: str | None
     return df
 
 
+def publish_table(spark: SparkSession, path: str, name: str, ddl: str, keys: list[str]) -> None:
+    """Make the layer at ``path`` the catalog table ``name``, which reads the layer's own files.
+
+    Any session of the catalog then reads it by name. Publishing again after the layer has gained,
+    changed or lost partitions brings the table in line. The table outlives the application where the
+    session's catalog does, as with a shared Hive metastore.
+    """
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
 #: CSV that gives back what was written: NULL and '' differ, outer spaces, quotes and line breaks stay.
 #: Only a text that is exactly ``\N`` comes back as NULL.
 CSV_OPTIONS = {"header": True, "nullValue": "\\N", "escape": '"', "multiLine": True, "lineSep": "\n",

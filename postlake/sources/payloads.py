@@ -112,11 +112,14 @@ def split_payload(text: str | None, post: T.StructType) -> list[tuple]:
     return out
 
 
-def split_payloads(records: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """One row per fragment of each record, the record's columns kept (works on streams too)."""
+def split_payloads(records: DataFrame, payload_col: str = "payload", ddl: str = RAW_POST_DDL) -> DataFrame:
+    """One row per fragment of each record, the record's columns kept (works on streams too).
+
+    Posts keep the fields of the schema ``ddl``.
+    """
     out_schema = T.StructType(records.schema.fields + struct_of(FRAGMENT_DDL).fields)
     names = [f.name for f in struct_of(FRAGMENT_DDL).fields]
-    post = struct_of(RAW_POST_DDL)
+    post = struct_of(ddl)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -139,8 +142,8 @@ def quarantined_fragments(split: DataFrame, key_col: str = "seq_no") -> DataFram
     return split.where(F.col("reason").isNotNull()).select(key_col, "fragment_index", "fragment", "reason")
 
 
-def parse_posts(split: DataFrame, keep: tuple[str, ...] = ("seq_no", "arrived_at")) -> DataFrame:
-    """One row per post of the fragments, typed to the raw union schema, numbered by object_index.
+def parse_posts(split: DataFrame, keep: tuple[str, ...] = ("seq_no", "arrived_at"), ddl: str = RAW_POST_DDL) -> DataFrame:
+    """One row per post of the fragments, typed to the schema ``ddl``, numbered by object_index.
 
     A bigint field given as a string of digits takes that integer, a number with a fraction its
     integer part (truncated toward zero); any other wrong-typed value nulls only that field.
@@ -148,10 +151,10 @@ def parse_posts(split: DataFrame, keep: tuple[str, ...] = ("seq_no", "arrived_at
     """
     return split.select(*keep, "first_object_index", F.posexplode("posts").alias("_pos", "_json")).select(
         *keep, (F.col("first_object_index") + F.col("_pos")).cast("int").alias("object_index"),
-        F.from_json("_json", RAW_POST_DDL).alias("_post")).select(*keep, "object_index", "_post.*")
+        F.from_json("_json", ddl).alias("_post")).select(*keep, "object_index", "_post.*")
 
 
-def read_concatenated_json(spark: SparkSession, path: str) -> DataFrame:
+def read_concatenated_json(spark: SparkSession, path: str, ddl: str = RAW_POST_DDL) -> DataFrame:
     """Raw posts from files holding JSON objects back to back with no delimiter, found recursively.
 
     Each file is read whole (a landed buffer of a minute or so), cut into values like a stream
@@ -160,4 +163,4 @@ def read_concatenated_json(spark: SparkSession, path: str) -> DataFrame:
     """
     files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
              .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("payload")))
-    return parse_posts(split_payloads(files), keep=("source_file",))
+    return parse_posts(split_payloads(files, ddl=ddl), keep=("source_file",), ddl=ddl)

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from postlake.operators.staging import stage_posts
-from postlake.sources.layers import read_json_documents, read_json_lines
+from postlake.sources.layers import export_csv, read_csv_report, read_json_documents, read_json_lines
 from postlake.sources.payloads import read_concatenated_json
 
 # Posts made up for the test, one per platform shape.
