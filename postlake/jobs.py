@@ -33,7 +33,7 @@ from postlake.operators.toxicity import censor_profanity, score_toxicity
 from postlake.operators.users import cross_platform_authors, user_activity
 from postlake.plans import pipeline, reports
 from postlake.operators import approx, audit
-from postlake.plans.incremental import current_features, update_layers
+from postlake.plans.incremental import current_features, erase_authors, update_layers
 from postlake.plans.pipeline import DATE_PLATFORM, FEATURES_VIEW
 from postlake.plans.pipeline import LayerRun, features_for_dates, publish_reports, read_features
 from postlake.plans.pipeline import read_simple_features, run_direct_layers, run_post_layers
@@ -534,3 +534,34 @@ def publish_features(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.newSession()
     use_utc(reader)
     return reader.table(name).select(*struct_of(FEATURES_DDL).fieldNames())
+
+
+def most_active_author(raw: DataFrame) -> list[str]:
+    """The author with the most raw rows, as a list of one id; none without named authors. Ties: the smaller id."""
+    counts = raw.groupBy(normalize_user("usuario").alias("user_id")).count().where("user_id <> ''")
+    return [r["user_id"] for r in counts.orderBy(F.desc("count"), "user_id").limit(1).collect()]
+
+
+def erase_author_posts(spark: SparkSession, folder: str, user_ids: list[str] | None = None) -> DataFrame:
+    """The features layer after some authors, by default the most active one, were erased from every layer.
+
+    The raw posts that are left are written beside the layers, with the number of rows removed per layer.
+    """
+    raw, root = _raw(spark, folder), run_folder(spark, "erase_author_posts")
+    user_ids = most_active_author(raw) if user_ids is None else user_ids
+    profiles, lexicon = _profiles(spark, folder), _lexicon(spark, folder)
+    update_layers(spark, raw, "all posts", profiles, lexicon, root)
+    theirs = normalize_user("usuario").isin(user_ids)
+    raw.where(~theirs).write.parquet(f"{root}/raw")
+    _, removed = erase_authors(spark, user_ids, "erasure", profiles, lexicon, root)
+    rows = {"raw": raw.where(theirs).count()} | removed
+    export_csv(spark.createDataFrame(list(rows.items()), "layer string, rows_removed long"), f"{root}/rows_removed")
+    return current_features(spark, root)
+
+
+def authors_in_date_ranges(spark: SparkSession, folder: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Distinct authors per date range and platform, by default per month and year, from stored daily sketches."""
+    path = f"{run_folder(spark, 'authors_in_date_ranges')}/daily_authors"
+    approx.daily_author_sketches(curated_posts(spark, folder)).write.parquet(path)
+    sketches = spark.read.parquet(path)
+    return approx.authors_in_ranges(sketches, approx.calendar_ranges(sketches) if ranges is None else ranges)

@@ -49,3 +49,42 @@ def hashtag_heavy_hitters(curated: DataFrame, share: float = HEAVY_HITTER_SHARE)
     return counts.join(F.broadcast(totals), "platform").where(
         F.col("frequency_approx") >= F.col("_total") * share).select(
         "platform", "hashtag", "frequency_approx").orderBy("platform", F.desc("frequency_approx"), "hashtag")
+
+
+#: Sketches of 2**12 registers: a standard error of 1.6%.
+SKETCH_BITS = 12
+
+
+def daily_author_sketches(curated: DataFrame) -> DataFrame:
+    """(event_date, platform, posts, authors): per day, the posts and a mergeable sketch of their authors.
+
+    At most one row of some kilobytes per day and platform, so any later question about authors in a
+    range of days reads these rows instead of the posts.
+    """
+    # The sketch skips empty strings, but '' is an author too.
+    author = F.concat(F.lit("@"), F.coalesce("user_id", F.lit("")))
+    return curated.groupBy("event_date", "platform").agg(
+        F.count(F.lit(1)).alias("posts"), F.hll_sketch_agg(author, F.lit(SKETCH_BITS)).alias("authors"))
+
+
+def calendar_ranges(sketches: DataFrame) -> DataFrame:
+    """(start_date, end_date): each calendar month and year with posts, first to last day."""
+    periods = [sketches.select(F.trunc("event_date", unit).alias("start_date")).distinct().select(
+        "start_date", F.date_sub(F.add_months("start_date", months), 1).alias("end_date")) for unit, months in (("month", 1), ("year", 12))]
+    return periods[0].union(periods[1])
+
+
+def authors_in_ranges(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """(start_date, end_date, platform, posts, authors_approx) from ``daily_author_sketches`` alone.
+
+    ``ranges`` has ``start_date`` and ``end_date``, both included. One row per platform with posts in a
+    range, and one with a NULL platform for all of them; an author counts once per row. A range without
+    posts, or with a NULL end, gives no row; a repeated range counts once.
+    """
+    days = ranges.select("start_date", "end_date").distinct().where("start_date <= end_date").select(
+        "start_date", "end_date", F.explode(F.sequence("start_date", "end_date")).alias("event_date"))
+    by_platform = days.join(sketches, "event_date").groupBy("start_date", "end_date", "platform").agg(
+        F.sum("posts").alias("posts"), F.hll_union_agg("authors").alias("authors"))
+    overall = by_platform.groupBy("start_date", "end_date").agg(F.sum("posts").alias("posts"), F.hll_union_agg("authors").alias("authors"))
+    return by_platform.unionByName(overall.withColumn("platform", F.lit(None).cast("string"))).select(
+        "start_date", "end_date", "platform", "posts", F.hll_sketch_estimate("authors").alias("authors_approx"))

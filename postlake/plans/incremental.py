@@ -8,6 +8,8 @@ layers equal those built from all raw posts at once, wherever the batches were c
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ from postlake.operators.toxicity import score_toxicity
 from postlake.operators.users import activity_totals, daily_activity
 from postlake.schemas import CURATED_DDL, FEATURES_DDL, STAGING_DDL, struct_of
 from postlake.session import use_utc
-from postlake.sources.layers import read_partitioned, write_layer
-from postlake.sources.versions import PARTITIONS, Version, last_version, place, places_of, publish, read_live, replace_partitions
+from postlake.sources.versions import PARTITIONS, Version, add_partitions, last_version, place, places_of, publish, read_live
+from postlake.sources.versions import replace_partitions
 
 #: Curated rows keep their toxicity, so texts are scored once.
 SCORED_DDL = f"{CURATED_DDL}, toxicity_score float, is_toxic boolean"
@@ -69,45 +71,23 @@ def _ranked(counts: DataFrame) -> DataFrame:
     return competition_rank(counts, ["platform"], "hashtag_frequency", "hashtag_rank")
 
 
-def _curated_changes(spark: SparkSession, root: str, staged: DataFrame, curated: DataFrame, profiles: DataFrame,
-                     lexicon: DataFrame, run: int) -> tuple[DataFrame, DataFrame]:
-    """The curated rows that a batch adds or alters, and the rows that they replace.
-
-    The choice between copies of a post depends on the copies alone, so choosing between the stored row
-    and the new copies gives the same row as choosing among all copies ever landed.
-    """
-    complete = complete_staged(staged)
-    known = curated.join(complete.select("post_id").distinct(), "post_id", "left_semi")
-    chosen = dedup_latest(complete.unionByName(_as_staged(known)))
-    stored = _marked(_as_staged(known)).select("post_id", "_mark")
-    altered = _marked(chosen).join(stored, ["post_id", "_mark"], "left_anti").drop("_mark")
+def _curated(spark: SparkSession, root: str, staged: DataFrame, profiles: DataFrame, lexicon: DataFrame, run: int) -> DataFrame:
+    """Curated and scored rows of ``staged``, stored, as a run reads them several times."""
     path = f"{root}/changes/run={run}"
-    score_toxicity(curate_posts(altered, profiles), lexicon, text_col="content").write.mode("overwrite").parquet(path)
-    changes = spark.read.schema(SCORED_DDL).parquet(path)
-    return changes, known.join(changes.select("post_id"), "post_id", "left_semi")
-
+    score_toxicity(curate_posts(staged, profiles), lexicon, text_col="content").write.mode("overwrite").parquet(path)
+    return spark.read.schema(SCORED_DDL).parquet(path)
 
-def update_layers(spark: SparkSession, landed: DataFrame, batch: str, profiles: DataFrame, lexicon: DataFrame,
-                  root: str) -> Version:
-    """Bring staging, curated and features under ``root`` up to date with the newly landed raw posts.
 
-    ``batch`` names the batch: one that is already in the log changes nothing. A run that stopped halfway
-    can be repeated, as its files count only once the log names them. ``profiles`` and ``lexicon`` should
-    stay the same between runs; posts keep the language and toxicity found when they last changed.
-    """
-    use_utc(spark)
-    version = last_version(spark, root)
-    if batch in version.batches:
-        return version
+def _apply(spark: SparkSession, root: str, name: str, version: Version, staging: list[str], added: DataFrame,
+           removed: DataFrame) -> Version:
+    """Replace the curated rows ``removed`` by ``added`` and renew every feature that this changes."""
     run = version.run + 1
-    write_layer(stage_posts(landed), f"{root}/staging/run={run}", ["platform"])
-    staged = read_partitioned(spark, f"{root}/staging/run={run}", STAGING_DDL)
-
     before = read_live(spark, root, "curated", SCORED_DDL, version)
-    added, removed = _curated_changes(spark, root, staged, before, profiles, lexicon, run)
     touched = places_of(added.select(*PARTITIONS).union(removed.select(*PARTITIONS)), *PARTITIONS)
-    kept = before.where(place(*PARTITIONS).isin(touched)).join(added.select("post_id"), "post_id", "left_anti")
-    live = {"curated": replace_partitions(kept.unionByName(added), root, "curated", SCORED_DDL, version, run, touched)}
+    moved = added.select("post_id").union(removed.select("post_id"))
+    kept = before.where(place(*PARTITIONS).isin(touched)).join(moved, "post_id", "left_anti")
+    live = {"staging": staging,
+            "curated": replace_partitions(kept.unionByName(added), root, "curated", SCORED_DDL, version, run, touched)}
 
     old_ranks = _ranked(_stored(spark, root, "tag_counts", TAG_COUNTS_DDL, version.run))
     ranks = _ranked(_summed(spark, root, "tag_counts", TAG_COUNTS_DDL, version, _tag_counts(added), _tag_counts(removed)))
@@ -123,11 +103,66 @@ def update_layers(spark: SparkSession, landed: DataFrame, batch: str, profiles:
     features = joined_features(post_engagement_metrics(affected_posts), post_hashtag_ranks(affected_posts, ranks), authors)
     live["features"] = replace_partitions(features, root, "features", FEATURES_DDL, version, run, affected)
 
-    result = Version(run, version.batches | {batch}, live)
-    publish(spark, root, batch, result)
+    result = Version(run, version.batches | {name}, live)
+    publish(spark, root, name, result)
     return result
 
 
+def update_layers(spark: SparkSession, landed: DataFrame, batch: str, profiles: DataFrame, lexicon: DataFrame,
+                  root: str) -> Version:
+    """Bring staging, curated and features under ``root`` up to date with the newly landed raw posts.
+
+    ``batch`` names the batch: one that is already in the log changes nothing. A run that stopped halfway
+    can be repeated, as its files count only once the log names them. ``profiles`` and ``lexicon`` should
+    stay the same between runs; posts keep the language and toxicity found when they last changed.
+
+    The choice between copies of a post depends on the copies alone, so choosing between the stored row
+    and the new copies gives the same row as choosing among all copies ever landed.
+    """
+    use_utc(spark)
+    version = last_version(spark, root)
+    if batch in version.batches:
+        return version
+    run = version.run + 1
+    new = add_partitions(stage_posts(landed), root, "staging", STAGING_DDL, run)
+    complete = complete_staged(read_live(spark, root, "staging", STAGING_DDL, Version(run, live={"staging": new})))
+    known = read_live(spark, root, "curated", SCORED_DDL, version).join(complete.select("post_id").distinct(), "post_id", "left_semi")
+    chosen = dedup_latest(complete.unionByName(_as_staged(known)))
+    stored = _marked(_as_staged(known)).select("post_id", "_mark")
+    altered = _marked(chosen).join(stored, ["post_id", "_mark"], "left_anti").drop("_mark")
+    added = _curated(spark, root, altered, profiles, lexicon, run)
+    removed = known.join(added.select("post_id"), "post_id", "left_semi")
+    return _apply(spark, root, batch, version, version.live.get("staging", []) + new, added, removed)
+
+
+def erase_authors(spark: SparkSession, user_ids: Sequence[str], request: str, profiles: DataFrame, lexicon: DataFrame,
+                  root: str) -> tuple[Version, dict[str, int]]:
+    """Forget authors: remove their posts from all layers under ``root`` and renew the features they influenced.
+
+    Where another author's copy of a post is left, that copy takes its place. Returns the new state and
+    the rows removed per layer. ``request`` names the erasure like a batch, so it can be repeated after a
+    stop, and a repeated one changes nothing. The layers hold no row of the authors from then on; the
+    files of earlier runs still do until a retention job deletes the folders that
+    ``versions.superseded_folders`` lists, and the run folders of ``changes`` and ``author_days`` before this run.
+    """
+    use_utc(spark)
+    version = last_version(spark, root)
+    staged = read_live(spark, root, "staging", STAGING_DDL, version)
+    theirs = staged.where(F.col("user_id").isin(list(user_ids)))
+    platforms = places_of(theirs, "platform") if request not in version.batches else []
+    if not platforms:
+        return version, {"staging": 0, "curated": 0, "features": 0}
+    run = version.run + 1
+    others = staged.where(~F.coalesce(F.col("user_id").isin(list(user_ids)), F.lit(False)))
+    staging = replace_partitions(others.where(place("platform").isin(platforms)), root, "staging", STAGING_DDL, version, run, platforms)
+    concerned = theirs.select("post_id").distinct()
+    removed = read_live(spark, root, "curated", SCORED_DDL, version).join(concerned, "post_id", "left_semi")
+    added = _curated(spark, root, others.join(concerned, "post_id", "left_semi"), profiles, lexicon, run)
+    posts = removed.where(F.col("user_id").isin(list(user_ids))).count()
+    rows = {"staging": theirs.count(), "curated": posts, "features": posts}
+    return _apply(spark, root, request, version, staging, added, removed), rows
+
+
 def current_features(spark: SparkSession, root: str) -> DataFrame:
     """The features layer after the last finished batch."""
     return read_live(spark, root, "features", FEATURES_DDL, last_version(spark, root))

@@ -1,7 +1,7 @@
 """Layers that change partition by partition, and the log that says which files count.
 
 Each run writes the partitions it changes to a folder of its own (``<layer>/run=<n>/event_date=.../
-platform=...``) and ends with one log row that lists every partition in force. Readers follow the last
+platform=...``; staging only by platform) and ends with one log row that lists every partition in force. Readers follow the last
 row, so they see a run as a whole or not at all, and a stopped run leaves nothing behind that counts.
 Partitions that a run empties are left out of its row. Folders that no row names any longer can be
 removed at any time.
@@ -19,6 +19,8 @@ from postlake.schemas import struct_of
 from postlake.sources.layers import write_layer
 
 PARTITIONS = ["event_date", "platform"]
+#: Partition columns of layers that have others than these.
+OTHER_PARTITIONS = {"staging": ["platform"]}
 LOG_DDL = "run int, batch string, live map<string, array<string>>"
 
 
@@ -62,21 +64,37 @@ def places_of(df: DataFrame, *columns: str) -> list[str]:
     return sorted(r[0] for r in df.select(place(*columns).alias("place")).distinct().collect())
 
 
+def _files(spark: SparkSession, root: str, layer: str, ddl: str) -> tuple[DataFrame, Column]:
+    """All rows ever written to a layer, with ``run``, and the partition that each belongs to."""
+    path = f"{root}/{layer}"
+    return (spark.read.schema(f"{ddl}, run int").option("basePath", path).parquet(path),
+            place("run", *OTHER_PARTITIONS.get(layer, PARTITIONS)))
+
+
 def read_live(spark: SparkSession, root: str, layer: str, ddl: str, version: Version) -> DataFrame:
     """The layer as of ``version``; only its partitions in force are read."""
     live = version.live.get(layer)
     if not live:
         return spark.createDataFrame([], ddl)
-    path = f"{root}/{layer}"
-    files = spark.read.schema(f"{ddl}, run int").option("basePath", path).parquet(path)
-    return files.where(place("run", *PARTITIONS).isin(live)).select(*struct_of(ddl).fieldNames())
+    files, partition = _files(spark, root, layer, ddl)
+    return files.where(partition.isin(live)).select(*struct_of(ddl).fieldNames())
+
+
+def superseded_folders(spark: SparkSession, root: str, layer: str, ddl: str, version: Version) -> list[str]:
+    """Folders of a layer that ``version`` no longer reads, for a retention job to delete."""
+    files, partition = _files(spark, root, layer, ddl)
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)
+    return sorted(r[0] for r in files.where(~partition.isin(version.live.get(layer, []))).select(folder).distinct().collect())
 
 
 def replace_partitions(df: DataFrame, root: str, layer: str, ddl: str, version: Version, run: int, changed: list[str]) -> list[str]:
     """Write the new rows of the ``changed`` partitions for ``run``; returns the partitions then in force."""
     live = [p for p in version.live.get(layer, []) if p.split("/", 1)[1] not in set(changed)]
-    if not changed:
-        return live
-    path = f"{root}/{layer}/run={run}"
-    write_layer(df, path, PARTITIONS)
-    return live + [f"{run}/{p}" for p in places_of(df.sparkSession.read.schema(ddl).parquet(path), *PARTITIONS)]
+    return live + add_partitions(df, root, layer, ddl, run) if changed else live
+
+
+def add_partitions(df: DataFrame, root: str, layer: str, ddl: str, run: int) -> list[str]:
+    """Write rows of ``run`` beside those in force; returns their partitions."""
+    path, keys = f"{root}/{layer}/run={run}", OTHER_PARTITIONS.get(layer, PARTITIONS)
+    write_layer(df, path, keys)
+    return [f"{run}/{p}" for p in places_of(df.sparkSession.read.schema(ddl).parquet(path), *keys)]
