@@ -37,13 +37,13 @@ from postlake.plans.incremental import current_features, erase_authors, update_l
 from postlake.plans.pipeline import DATE_PLATFORM, FEATURES_VIEW
 from postlake.plans.pipeline import LayerRun, features_for_dates, publish_reports, read_features
 from postlake.plans.pipeline import read_simple_features, run_direct_layers, run_post_layers
-from postlake.plans.stream_flow import STAGED_RECORD_DDL, stream_to_features
+from postlake.plans.stream_flow import stream_to_features
 from postlake.schemas import CANONICAL_CURATED_DDL, CURATED_DDL, FEATURES_DDL, STAGING_DDL, struct_of
 from postlake.session import run_folder, use_utc
 from postlake.sources.layers import export_csv, publish_table, read_csv_report, read_partitioned
 from postlake.sources.payloads import fragments, parse_posts, quarantined_fragments, split_payloads
 from postlake.sources.tables import read_table
-from postlake.streaming.landing import await_all, land_post_stream, read_landed, read_stream_table, stage_stream
+from postlake.streaming.landing import STAGED_RECORD_DDL, land_post_stream, read_landed, read_stream_table, stage_stream
 from postlake.streaming.trends import count_arriving_hashtags, hashtag_trends
 
 
@@ -411,8 +411,8 @@ def stream_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Stage posts straight from the stream; the staging layer read back once the stream is consumed."""
     use_utc(spark)
     root = run_folder(spark, "stream_stage_posts")
-    await_all(stage_stream(read_stream_table(spark, folder, "post_stream"), f"{root}/staging",
-                           f"{root}/quarantine", f"{root}/_checkpoints", trigger=None))
+    stage_stream(read_stream_table(spark, folder, "post_stream"), f"{root}/staging", f"{root}/quarantine",
+                 f"{root}/_checkpoints", trigger=None).awaitTermination()
     return read_partitioned(spark, f"{root}/staging", STAGED_RECORD_DDL)
 
 

@@ -6,24 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlake.operators.staging import stage_posts
 from postlake.plans.pipeline import LayerRun, run_post_layers
-from postlake.schemas import STAGING_DDL, struct_of
 from postlake.sources.layers import read_partitioned, write_layer
-from postlake.sources.payloads import FRAGMENT_DDL, parse_posts, quarantined_fragments, split_payloads
-from postlake.streaming.landing import land_post_stream, read_landed
-
-STAGED_RECORD_DDL = f"seq_no bigint, object_index int, {STAGING_DDL}"
-
-
-def cut_records(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
-    """Cut every record's payload into fragments and store them at ``path``.
-
-    Staging and quarantine both read the stored fragments, so the Python scanner runs once per
-    record and the lineage to the raw zone is cut.
-    """
-    cols = ["seq_no", "arrived_at", *struct_of(FRAGMENT_DDL).fieldNames()]
-    split_payloads(records.select("seq_no", "arrived_at", "payload")).select(*cols).write.mode(
-        "overwrite").parquet(path)
-    return spark.read.parquet(path)
+from postlake.sources.payloads import cut_records, parse_posts, quarantined_fragments
+from postlake.streaming.landing import STAGED_RECORD_DDL, land_post_stream, read_landed
 
 
 def stage_landed_files(spark: SparkSession, raw_zone: str, out_root: str) -> DataFrame:
@@ -33,7 +18,7 @@ def stage_landed_files(spark: SparkSession, raw_zone: str, out_root: str) -> Dat
     and the staging layer (by platform, replaced) under ``out_root``; returns the staged rows
     with seq_no and object_index.
     """
-    split = cut_records(spark, read_landed(spark, raw_zone, recursive=True), f"{out_root}/fragments")
+    split = cut_records(read_landed(spark, raw_zone, recursive=True), f"{out_root}/fragments")
     quarantined_fragments(split).write.mode("overwrite").parquet(f"{out_root}/quarantine")
     staged = stage_posts(parse_posts(split, keep=("seq_no",)), keep=("seq_no", "object_index"))
     write_layer(staged, f"{out_root}/staging", ["platform"])
@@ -50,7 +35,7 @@ def stream_to_features(spark: SparkSession, stream: DataFrame, samples: DataFram
     """
     landing = land_post_stream(stream, f"{out_root}/raw", f"{out_root}/_checkpoints/raw", trigger=None)
     landing.awaitTermination()
-    split = cut_records(spark, read_landed(spark, f"{out_root}/raw"), f"{out_root}/fragments")
+    split = cut_records(read_landed(spark, f"{out_root}/raw"), f"{out_root}/fragments")
     quarantined_fragments(split).write.mode("overwrite").parquet(f"{out_root}/quarantine")
     posts = parse_posts(split, keep=("seq_no",)).drop("seq_no", "object_index")
     run = run_post_layers(spark, posts, samples, lexicon, out_root)

@@ -47,12 +47,15 @@ def _skip_white_space(text: str, pos: int) -> int:
 
 
 def _as_long(value: object) -> int | None:
-    if not isinstance(value, str) or len(value) > 4_000:
+    if not isinstance(value, str):
         return None
     if not isinstance(value, _Number):
         if not re.fullmatch(r"[+-]?[0-9]+", value):
             return None
-        number = int(value)
+        digits = value.lstrip("+-").lstrip("0")
+        if len(digits) > 19:
+            return None
+        number = int(digits or "0") * (-1 if value.startswith("-") else 1)
     else:
         exact = Decimal(value)
         if exact.adjusted() > 18:
@@ -132,6 +135,17 @@ def split_payloads(records: DataFrame, payload_col: str = "payload", ddl: str =
     return records.mapInPandas(cut, out_schema)
 
 
+def cut_records(records: DataFrame, path: str) -> DataFrame:
+    """Cut every record's payload into fragments and store them at ``path``.
+
+    Staging and quarantine both read the stored fragments, so the Python scanner runs once per
+    record and the lineage to the raw zone is cut.
+    """
+    cols = ["seq_no", "arrived_at", *struct_of(FRAGMENT_DDL).fieldNames()]
+    split_payloads(records.select("seq_no", "arrived_at", "payload")).select(*cols).write.mode("overwrite").parquet(path)
+    return records.sparkSession.read.parquet(path)
+
+
 def fragments(records: DataFrame, key_col: str = "seq_no") -> DataFrame:
     """(key, fragment_index, fragment, is_object) for every fragment of every payload."""
     return split_payloads(records).select(key_col, "fragment_index", "fragment", "is_object")

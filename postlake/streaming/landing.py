@@ -1,9 +1,9 @@
 """Structured Streaming jobs: land the post stream in the raw zone, and stage posts as they arrive.
 
 Both are stateless (no event-time watermark: event times span years regardless of arrival, and
-watermarked deduplication would silently drop old posts), and both write through the file sink,
-whose metadata log makes each micro-batch land exactly once across restarts. Deduplication is
-left to the batch curation step.
+watermarked deduplication would silently drop old posts), and both land each micro-batch exactly once
+across restarts: one through the file sink's log, the other in folders that a repeated micro-batch
+replaces. Deduplication is left to the batch curation step.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlake.operators.staging import stage_posts
-from postlake.schemas import LANDED_RECORD_DDL, POST_STREAM_DDL
-from postlake.sources.layers import JSON_TIMESTAMP_FORMAT
-from postlake.sources.payloads import parse_posts, quarantined_fragments, split_payloads
+from postlake.schemas import LANDED_RECORD_DDL, POST_STREAM_DDL, STAGING_DDL
+from postlake.sources.layers import JSON_TIMESTAMP_FORMAT, write_layer
+from postlake.sources.payloads import cut_records, parse_posts, quarantined_fragments
 
 DEFAULT_TRIGGER = "60 seconds"
+STAGED_RECORD_DDL = f"seq_no bigint, object_index int, {STAGING_DDL}"
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, schema: str = POST_STREAM_DDL) -> DataFrame:
@@ -64,22 +65,19 @@ def read_landed(spark: SparkSession, raw_path: str, recursive: bool = False) ->
 
 
 def stage_stream(stream: DataFrame, staging_path: str, quarantine_path: str, checkpoint_root: str,
-                 trigger: str | None = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+                 trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """Stage posts straight from the stream with the batch staging rules.
 
-    Two queries over the same source, each with its own checkpoint: staged rows appended to the
-    staging layer by platform, keeping seq_no and object_index; fragments that yield no post
-    appended to the quarantine table with their reason.
+    Each micro-batch is cut once: its posts go to the staging layer by platform, keeping seq_no and
+    object_index, and fragments that yield no post to the quarantine table with their reason. All its
+    files lie in folders named by its number, which a repeated micro-batch replaces, so a restart
+    neither loses nor repeats a record.
     """
-    split = split_payloads(stream)
-    staged = stage_posts(parse_posts(split, keep=("seq_no",)), keep=("seq_no", "object_index"))
-    quarantine = quarantined_fragments(split)
-    return [
-        _start(staged, "parquet", staging_path, f"{checkpoint_root}/staging", ["platform"], trigger),
-        _start(quarantine, "parquet", quarantine_path, f"{checkpoint_root}/quarantine", [], trigger),
-    ]
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    for q in queries:
-        q.awaitTermination()
+    def stage(batch: DataFrame, number: int) -> None:
+        split = cut_records(batch, f"{checkpoint_root}/fragments/batch={number}")
+        staged = stage_posts(parse_posts(split, keep=("seq_no",)), keep=("seq_no", "object_index"))
+        write_layer(staged, f"{staging_path}/batch={number}", ["platform"])
+        quarantined_fragments(split).write.mode("overwrite").parquet(f"{quarantine_path}/batch={number}")
+
+    writer = stream.writeStream.foreachBatch(stage).option("checkpointLocation", f"{checkpoint_root}/staging")
+    return (writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)).start()

@@ -20,7 +20,6 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", "") or ""):
-        session.conf.set("spark.checkpoint.dir", scratch)
         session.sparkContext.setCheckpointDir(scratch)
     yield session
 

@@ -12,7 +12,7 @@ from postlake.plans.pipeline import read_features, run_direct_layers, run_post_l
 from postlake.schemas import FEATURES_DDL
 from postlake.sources.layers import overwrite_partitions, read_partitioned, write_layer
 from postlake.sources.payloads import parse_posts, split_payloads
-from postlake.streaming.landing import await_all, land_post_stream, read_landed, stage_stream
+from postlake.streaming.landing import land_post_stream, read_landed, stage_stream
 
 NOT_FIXED = ["ingestion_timestamp"]
 
@@ -111,8 +111,8 @@ def test_stream_staging_equals_batch(spark, tiny, scratch):
     schema = "seq_no bigint, shard_key string, arrived_at timestamp, payload string"
     src = f"{scratch}/src"
     records = stream_source(spark, tiny, src, [0, 1])
-    await_all(stage_stream(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src),
-                           f"{scratch}/staging", f"{scratch}/quarantine", f"{scratch}/ck", None))
+    stage_stream(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src),
+                 f"{scratch}/staging", f"{scratch}/quarantine", f"{scratch}/ck", None).awaitTermination()
     streamed = spark.read.parquet(f"{scratch}/staging")
     batch = stage_posts(parse_posts(split_payloads(records), keep=("seq_no",)), keep=("seq_no", "object_index"))
     cols = batch.columns

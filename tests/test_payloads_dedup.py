@@ -3,7 +3,7 @@
 import json
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from postlake.operators.curate import dedup_latest, dedup_posts
 from postlake.operators.staging import stage_posts
@@ -128,3 +128,10 @@ def test_batches_may_name_id_and_platform_differently(spark, tiny):
     raw = spark.read.parquet(f"{tiny}/raw_posts.parquet")
     renamed = raw.withColumnsRenamed({"id": "post_id", "red_social": "platform"})
     assert sorted(map(str, stage_posts(renamed).collect())) == sorted(map(str, stage_posts(raw).collect()))
+
+
+def test_numbers_of_any_length():
+    post = StructType([StructField("likes", LongType())])
+    for text, expected in (("5." + "0" * 9000, 5), ('"' + "0" * 9000 + '7"', 7), ('"-12"', -12), ("9" * 9000, None), ('"' + "9" * 9000 + '"', None)):
+        [(*_, posts, _)] = split_payload('{"likes": %s}' % text, post)
+        assert json.loads(posts[0]).get("likes") == expected
