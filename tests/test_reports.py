@@ -43,11 +43,31 @@ def test_language_breakdown_keeps_the_null_group(features):
     assert rows == [("es", 2, 7.5, 0.1, 1), (None, 1, 20.0, 0.1, 1), ("en", 1, None, 0.0, 0)]
 
 
-def test_language_shares_sum_to_one(features):
-    rows = reports.language_by_platform(features).collect()
-    share = next(c for c in rows[0].asDict() if "share" in c)
-    total = sum(r[share] for r in rows if r["platform"] == "x")
-    assert total == pytest.approx(1, abs=0.001) or total == pytest.approx(100, abs=0.1)
+def test_language_shares(features):
+    rows = [(r["platform"], r["detected_language"], r["posts"], round(r["share"], 4)) for r in reports.language_by_platform(features).collect()]
+    assert rows == [("reddit", None, 1, 1.0), ("x", "en", 1, 0.3333), ("x", "es", 2, 0.6667)]
+
+
+def test_hourly_activity(features):
+    assert [tuple(r) for r in reports.hourly_activity(features).collect()] == [
+        ("reddit", 9, 1, 20.0, 0, 0.1), ("x", 9, 2, 7.5, 1, 0.1), ("x", 10, 1, None, 0, 0.0)]
+
+
+def test_toxic_authors_count_all_their_posts(features):
+    clean = features.where("post_id = 'p3'").withColumn("user_id", F.lit("cy"))
+    assert [tuple(r) for r in reports.toxic_authors(features.union(clean)).collect()] == [
+        ("ana", 2, 1, 0.5, 0.1), ("bo", 2, 1, 0.5, 0.05)]
+
+
+def test_instagram_breakdowns(spark, features):
+    posts = features.withColumn("platform", F.when(F.col("post_id") == "p4", "x").otherwise("instagram"))
+    curated = spark.createDataFrame([("p1", "reel", True, None), ("p2", "reel", True, None), ("p3", None, False, True), ("p4", "reel", True, None)],
+                                    "post_id string, tipo_contenido string, es_patrocinado boolean, cuenta_verificada boolean").join(
+        posts.select("post_id", "platform"), "post_id")
+    by_type = {tuple(r) for r in reports.content_type_engagement(posts, curated).collect()}
+    assert by_type == {("reel", 2, 7.5, 0.25, 1), (None, 1, None, None, 0)}
+    by_flags = {tuple(r) for r in reports.sponsored_verified_engagement(posts, curated).collect()}
+    assert by_flags == {(True, None, 2, 7.5, 0.25, 1), (False, True, 1, None, None, 0)}
 
 
 def test_active_users_order_and_reduction_before_the_join(features):
@@ -73,11 +93,20 @@ def test_authors_and_mentions(spark):
         [("a", "x", "ana", ["@bo", "@cy"]), ("b", "reddit", "ana", ["@bo"]), ("c", "x", "", ["@bo"]), ("d", "x", "bo", None)],
         "post_id string, platform string, user_id string, mentions array<string>")
     assert [(r["user_id"], r["posts"]) for r in cross_platform_authors(posts).collect()] == [("ana", 2)]
-    assert {(r[0], r[1]) for r in top_mentioned_accounts(posts).collect()} == {("x", "@bo"), ("x", "@cy"), ("reddit", "@bo")}
+    assert [tuple(r) for r in top_mentioned_accounts(posts).collect()] == [("reddit", "@bo", 1, 1), ("x", "@bo", 2, 1), ("x", "@cy", 1, 2)]
 
 
 def test_approximate_authors_are_close(spark):
     posts = spark.range(3000).select(F.concat(F.lit("u"), F.col("id") % 1000).alias("user_id"), F.lit("x").alias("platform"),
                                      F.to_date(F.lit("2024-01-01")).alias("event_date"))
-    row = approx.daily_active_authors_approx(posts).first().asDict()
-    assert any(isinstance(v, int) and abs(v - 1000) <= 60 for v in row.values())
+    row = approx.daily_active_authors_approx(posts).first()
+    assert row["posts"] == 3000 and abs(row["authors_approx"] - 1000) <= 60
+
+
+def test_quantiles_and_heavy_hitters(spark):
+    rates = spark.range(1, 1001).select(F.lit("x").alias("platform"), F.when(F.col("id") <= 900, F.col("id") / 900).alias("engagement_rate"))
+    row = approx.engagement_rate_quantiles(rates).first()
+    assert row["rated_posts"] == 900 and [row["p50"], row["p90"], row["p99"]] == pytest.approx([0.5, 0.9, 0.99], abs=0.01)
+    posts = spark.range(300).select(F.lit("x").alias("platform"), F.array(
+        F.when(F.col("id") < 4, "#often").otherwise(F.concat(F.lit("#rare"), "id"))).alias("hashtags"))
+    assert [tuple(r) for r in approx.hashtag_heavy_hitters(posts).collect()] == [("x", "#often", 4)]
