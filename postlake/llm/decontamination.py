@@ -6,7 +6,8 @@ edits apart soon walk in step again, so their outputs agree in most places. Some
 the output, hashed, therefore make a locality-sensitive key for edit distance. Keys of the items,
 taken from several starting words and with several random walks, are looked up at every word of
 every text; the walk covers a window as long as the rest of the item. Each hit is then aligned with
-the whole item, and counts only within the allowed number of word edits.
+the whole item, and counts only within the allowed number of word edits. Items too short for a walk
+are looked up as whole word sequences.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from postlake.llm.intermediate import written
 from postlake.llm.wordstream import ALPHANUMERIC, characters_before, constants, find_words, mix, pieces, text_bytes
 
-LEAST_WORDS = 8
+LEAST_WORDS = 8  # shorter items are matched word for word
 BLOCK_ITEMS = 20_000
 STARTS = 6  # words of an item from which a walk begins
 WALKS = 5  # random walks from each of them
@@ -33,6 +35,7 @@ _FLAGS = 1 << 20
 
 _WALK_SEEDS = constants(5, WALKS)
 _PLACE_FACTORS = constants(6, SAMPLES + 1)
+_WORD_FACTORS = constants(7, LEAST_WORDS)
 _PLACES = {size: np.sort(np.random.default_rng(size).permuted(
     np.tile(np.arange(1, size), (WALKS, 1)), axis=1)[:, :SAMPLES], axis=1) for size in WINDOWS}
 
@@ -73,6 +76,12 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return edits, end - least(item[::-1], text[:end][::-1], False)[1], end
 
 
+def sequence_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """A key of every run of ``size`` words."""
+    runs = max(0, len(words) - size + 1)
+    return mix(sum((words[k:k + runs] * _WORD_FACTORS[k] for k in range(size)), np.zeros(runs, np.uint64)))
+
+
 class ItemIndex:
     """Keys of a block of benchmark items; sent to the tasks whole, so a block is bounded."""
 
@@ -83,8 +92,11 @@ class ItemIndex:
         self.allowed = [int((1 - similarity) * len(words) + 1e-9) for words in self.items]
         self.keys: dict[tuple[int, int, int], list[tuple[int, int]]] = defaultdict(list)
         self.first = {size: np.zeros(_FLAGS, bool) for size in WINDOWS}
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for item, words in enumerate(self.items):
             if len(words) < LEAST_WORDS:
+                if len(words):
+                    self.short[len(words)][int(sequence_keys(words, len(words))[0])].append(item)
                 continue
             lengths = (found.ends - found.starts)[found.bounds[item]:found.bounds[item + 1]]
             # Long words are rare ones, so few places of a text begin with them.
@@ -97,6 +109,7 @@ class ItemIndex:
                     self.keys[size, walk, key].append((item, start))
         self.sorted = {(size, walk): np.sort(np.array([k for s, w, k in self.keys if (s, w) == (size, walk)], np.uint64))
                        for size in WINDOWS for walk in range(WALKS)}
+        self.short = {size: dict(keys) for size, keys in self.short.items()}
 
     def places(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """(word where an item would start, item) for each key found in ``words``; may repeat."""
@@ -114,6 +127,18 @@ class ItemIndex:
                     for item, start in self.keys[size, walk, key]:
                         yield at - start, item
 
+    def short_leaks(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """As ``leaks``, for items too short for a walk: places that hold all their words in order."""
+        for size, known in self.short.items():
+            keys, free = sequence_keys(words, size), dict.fromkeys((i for items in known.values() for i in items), 0)
+            for start in np.flatnonzero(np.isin(keys, np.array(list(known), np.uint64))).tolist():
+                text = int(np.searchsorted(bounds, start, side="right")) - 1
+                if start + size <= bounds[text + 1]:
+                    for item in known[int(keys[start])]:
+                        if start >= free[item]:
+                            free[item] = start + size
+                            yield text, item, start, start + size, 0
+
     def leaks(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, first word, end word, edits) of each passage within the allowed edits."""
         tried: dict[tuple[int, int], list[int]] = defaultdict(list)
@@ -155,9 +180,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
     most ``1 - similarity`` of the item's words. Words are runs of letters and digits with ASCII
     letters lower-cased, so case, punctuation and line breaks don't hide a passage.
 
-    Items of fewer than eight words are left out: ordinary text holds such runs by chance. Null and
-    empty texts hold nothing. Repeated documents and items are reported each. Items are searched in
-    blocks of 20,000 with one pass over the documents each, so a task holds one block at a time.
+    Items of fewer than eight words count only where all their words stand in order; ordinary text
+    can hold the shortest of them by chance. Null and empty texts hold nothing, and items without
+    words are in no text. Repeated documents and items are reported each. Items are searched in
+    blocks of 20,000 with one pass over the documents each; a block's passages are written before the
+    next is read, so the tasks and Spark's driver hold one block at a time.
     """
     docs = documents.select(F.col("doc_id").alias("id"), "text")
     item_type = benchmark.schema["item_id"].dataType
@@ -170,7 +197,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
                 texts = text_bytes(piece.column("text"))
                 found = find_words(texts, fold_case=True, kinds=ALPHANUMERIC)
                 rows = []
-                for text, item, start, end, edits in index.leaks(found.hashes, found.bounds):
+                for text, item, start, end, edits in (*index.leaks(found.hashes, found.bounds),
+                                                      *index.short_leaks(found.hashes, found.bounds)):
                     low, high = texts.offsets[text], texts.offsets[text + 1]
                     span = [characters_before(texts.data[low:high], x - low)
                             for x in (found.starts[start], found.ends[end - 1])]
@@ -189,5 +217,5 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
     found = []
     for n in range(blocks):
         items = benchmark.where(block == n).select("item_id", "text").collect()
-        found.append(search(ItemIndex([r.text for r in items], similarity), [r.item_id for r in items]))
+        found.append(written(search(ItemIndex([r.text for r in items], similarity), [r.item_id for r in items]), "leaks"))
     return reduce(DataFrame.union, found)

@@ -1,5 +1,6 @@
 """Language identification that scores known words first and backs off to character n-grams.
 
+Words are the longest runs of letters of any script, in lower case, in training and in scoring alike.
 A word known from training adds its log frequency in each language. An unseen word is read from left
 to right: at each of its characters the longest known n-gram that starts there (five characters down
 to one) gives the log frequencies, and the word adds their mean.
@@ -22,8 +23,6 @@ from postlake.llm.wordstream import find_words, pieces, text_bytes
 
 UNDETERMINED = "und"
 FIT_DOCUMENTS = 6_000
-KNOWN_WORDS = 50_000
-KNOWN_GRAMS = 50_000
 LONGEST_GRAM = 5
 KEPT_WORDS = 150_000  # scores of unseen words that a task remembers
 _LETTERS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)], np.uint8)
@@ -31,7 +30,7 @@ _LETTERS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)], np.uint
 
 @dataclass
 class LanguageModel:
-    """Rows of ``levels`` (log frequencies per language) of frequent words and n-grams (``_`` bounds a word)."""
+    """Rows of ``levels`` (log frequencies per language) of words and n-grams (``_`` bounds a word)."""
 
     languages: list[str]
     words: dict[str, int]
@@ -54,24 +53,22 @@ class LanguageModel:
             ends.append(len(rows))
         sums = np.zeros((len(rows) + 1, len(self.languages)))
         np.cumsum(self.levels[rows], axis=0, out=sums[1:])
-        counts = np.diff(ends, prepend=0)
-        return (sums[ends] - sums[ends - counts]) / np.maximum(counts, 1)[:, None]
+        bounds = np.array([0, *ends])
+        return np.diff(sums[bounds], axis=0) / np.maximum(np.diff(bounds), 1)[:, None]
 
 
-def _log_frequencies(counts: DataFrame, term: str, languages: list[str], most: int) -> tuple[list[str], np.ndarray]:
-    """The most frequent terms, and the log frequency of each in each language less their mean."""
-    rows = (counts.groupBy(term).pivot("lang", languages).agg(F.sum("n"))
-            .withColumn("all", sum(F.coalesce(F.col(f"`{x}`"), F.lit(0)) for x in languages))
-            .orderBy(F.desc("all"), term).limit(most).collect())
-    table = np.array([[r[x] or 0 for x in languages] for r in rows], float).reshape(-1, len(languages))
-    logs = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(rows)))
-    return [r[term] for r in rows], logs - logs.mean(axis=1, keepdims=True)
+def _log_frequencies(counts: DataFrame, term: str, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """All terms, and the log frequency of each in each language less their mean."""
+    found = counts.groupBy(term).pivot("lang", languages).agg(F.sum("n")).toArrow()
+    table = np.column_stack([pc.fill_null(found.column(1 + i), 0).to_numpy() for i in range(len(languages))]).astype(float)
+    logs = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
+    return found.column(0).to_pylist(), logs - logs.mean(axis=1, keepdims=True)
 
 
 def fit_languages(labelled: DataFrame, most: int = FIT_DOCUMENTS) -> LanguageModel:
     """Learn from about ``most`` rows with ``doc_id``, ``text`` and ``lang``; null languages are ignored.
 
-    The model keeps the 50,000 most frequent words and n-grams, whatever the input's size.
+    The model keeps every word and n-gram of those rows, so their number bounds its size.
     """
     rows = bounded_sample(labelled.where("lang is not null and text is not null"), "doc_id", most)
     words = (rows.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
@@ -85,22 +82,23 @@ def fit_languages(labelled: DataFrame, most: int = FIT_DOCUMENTS) -> LanguageMod
         counted = words.select("lang", "n", F.explode(grams).alias("gram"))
         if not languages:
             return LanguageModel([], {}, {}, np.zeros((0, 0)))
-        known, of_words = _log_frequencies(words, "word", languages, KNOWN_WORDS)
-        short, of_grams = _log_frequencies(counted, "gram", languages, KNOWN_GRAMS)
+        known, of_words = _log_frequencies(words, "word", languages)
+        short, of_grams = _log_frequencies(counted, "gram", languages)
         return LanguageModel(languages, {w: i for i, w in enumerate(known)},
                              {g: i + len(known) for i, g in enumerate(short)}, np.concatenate([of_words, of_grams]))
     finally:
         words.unpersist()
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Columns ``doc_id``, ``lang_pred`` and ``score`` for every document.
+def _letter_runs(word: str) -> list[str]:
+    return [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
 
-    ``score`` is the share of the language's likelihood among all, per root of the number of words.
-    A null text, one without letters, or any text when nothing was learned gives ``und`` and 0.
-    Ties go to the first language in order. Rows that repeat an id are judged each.
-    """
-    schema = StructType([StructField("doc_id", documents.schema["doc_id"].dataType),
+
+def _judged(documents: DataFrame, model: LanguageModel, carried: list[str]) -> DataFrame:
+    """The columns ``carried`` of every document, with ``lang_pred`` and ``score``."""
+    read = ["text", *(c for c in carried if c != "text")]
+    passed = read if "text" in carried else read[1:]
+    schema = StructType([*(documents.schema[c] for c in passed),
                          StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +111,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 seen.clear()
             new = [(name, at) for name, at in zip(names.tolist(), first.tolist()) if name not in seen]
             spelled = [texts.data[words.starts[at]:words.ends[at]].tobytes().decode() for _, at in new]
-            spelled = [w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in spelled]
-            levels = np.column_stack([model.score_words(spelled), [w != "" for w in spelled]])
+            # Runs of ASCII letters and other characters can hold quotes or dashes: cut there too.
+            runs = [_letter_runs(w) for w in spelled]
+            count = np.array([len(r) for r in runs], int)
+            sums = np.zeros((count.sum() + 1, len(model.languages)))
+            np.cumsum(model.score_words([w for r in runs for w in r]), axis=0, out=sums[1:])
+            ends = np.cumsum(count)
+            levels = np.column_stack([sums[ends] - sums[ends - count], count])
             seen.update((name, level) for (name, _), level in zip(new, levels))
             table = np.array([seen[name] for name in names.tolist()]).reshape(-1, levels.shape[1])
             sums = np.zeros((len(words.hashes) + 1, len(model.languages) + 1))
@@ -129,7 +132,30 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 count = np.zeros(len(level))
             judged = [(model.languages[best[i]], score[i]) if n else (UNDETERMINED, 0.0) for i, n in enumerate(count)]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array([x for x, _ in judged], pa.string()),
+                [*piece.columns[-len(passed):], pa.array([x for x, _ in judged], pa.string()),
                  pa.array([float(x) for _, x in judged], pa.float64())], names=schema.names)
 
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return documents.select(*read).mapInArrow(run, schema)
+
+
+def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Columns ``doc_id``, ``lang_pred`` and ``score`` for every document.
+
+    ``score`` is the share of the language's likelihood among all, per root of the number of words.
+    A null text, one without letters, or any text when nothing was learned gives ``und`` and 0.
+    Ties go to the first language in order. Rows that repeat an id are judged each.
+    """
+    return _judged(documents, model, ["doc_id"])
+
+
+def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents whose language can be told, with ``lang`` set to that language.
+
+    Rows are judged and dropped where they are read, whatever their ids; all other columns stay as
+    they are. See ``identify_languages`` for texts without a language.
+    """
+    others = [c for c in documents.columns if c != "lang"]
+    plain = documents.select(*(F.col(f"`{c}`").alias("text" if c == "text" else f"column_{i}") for i, c in enumerate(others)))
+    judged = _judged(plain, model, plain.columns).where(F.col("lang_pred") != UNDETERMINED)
+    named = {c: judged[p].alias(c) for c, p in zip(others, plain.columns)} | {"lang": judged["lang_pred"].alias("lang")}
+    return judged.select(*(named[c] for c in documents.columns))

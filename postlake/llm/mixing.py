@@ -118,10 +118,14 @@ def mix_sources(documents: DataFrame, weights: Column, seed: int = 17) -> DataFr
 
 
 def repeated_by(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents as often as ``mix`` takes them, with their own columns."""
+    """The documents as often as ``mix`` takes them, with their own columns, whatever these are called.
+
+    Documents without words are never taken. Rows of ``mix`` find theirs by id, source and size.
+    """
     chosen = mix.where("copies > 0").select(
         F.col("doc_id").alias("of_id"), F.col("source").alias("of_source"), F.col("size").alias("of_size"), "copies")
-    joined = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("of_id")) & F.col("source").eqNullSafe(F.col("of_source"))
-                            & (count_words(F.col("text")) == F.col("of_size")))
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return joined.select(*documents.columns, copies).drop("copy")
+    taken = F.col("document.doc_id").eqNullSafe(F.col("mix.of_id")) & F.col("document.source").eqNullSafe(F.col("mix.of_source"))
+    joined = documents.alias("document").join(
+        chosen.alias("mix"), taken & (count_words(F.col("document.text")) == F.col("mix.of_size")))
+    row = F.struct(*(F.col(f"document.`{c}`") for c in documents.columns))
+    return joined.select(F.inline(F.array_repeat(row, F.col("mix.copies").cast("int"))))

@@ -42,21 +42,21 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer_file: str, end_id
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     docs = documents.select("doc_id", "text")
-    schema = StructType([*StructType.fromDDL("part int, chunk int, n_ids long, n_tokens array<int>, coded binary").fields,
+    schema = StructType([*StructType.fromDDL("part int, before long, n_ids long, n_tokens array<int>, coded binary").fields,
                          StructField("doc_ids", ArrayType(documents.schema["doc_id"].dataType))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer, part = Tokenizer.from_str(definition), TaskContext.get().partitionId()
         waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
-        chunk = 0
+        before = 0
 
         def coded() -> pa.RecordBatch:
             owners = pa.concat_arrays([w[0] for w in waiting])
             ids, sizes = (np.concatenate([w[k] for w in waiting]) for k in (1, 2))
             one_list = pa.array([0, len(owners)], pa.int32())
             return pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([chunk], pa.int32()), pa.array([len(ids)], pa.int64()),
+                [pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([len(ids)], pa.int64()),
                  pa.ListArray.from_arrays(one_list, pa.array(sizes, pa.int32())), pa.array([encode_ids(ids)], pa.binary()),
                  pa.ListArray.from_arrays(one_list, owners)], names=schema.names)
 
@@ -64,7 +64,7 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer_file: str, end_id
             waiting.append((piece.column("doc_id"), *encode_texts(tokenizer, piece.column("text"), end_id)))
             if sum(len(w[1]) for w in waiting) >= CHUNK_IDS:
                 yield coded()
-                waiting, chunk = [], chunk + 1
+                before, waiting = before + sum(len(w[1]) for w in waiting), []
         if waiting:
             yield coded()
 
@@ -80,24 +80,21 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     chunks = spark.read.parquet(path)
     parts = chunks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before_part"))
-    in_part = F.sum("n_ids").over(Window.partitionBy("part").orderBy("chunk")) - F.col("n_ids")
-    starts = chunks.select("part", "chunk", in_part.alias("in_part")).join(parts, "part").select(
-        "part", "chunk", (F.col("in_part") + F.col("before_part")).alias("before"))
     schema = StructType([StructField("doc_id", chunks.schema["doc_ids"].dataType.elementType),
-                         *StructType.fromDDL("part int, chunk int, at long, n_tokens long, ids binary").fields])
+                         *StructType.fromDDL("part int, at long, n_tokens long, ids binary").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                part, chunk, owners, sizes, coded = (batch.column(c)[row] for c in ("part", "chunk", "doc_ids", "n_tokens", "coded"))
+                part, before, owners, sizes, coded = (batch.column(c)[row] for c in ("part", "before", "doc_ids", "n_tokens", "coded"))
                 ids = decode_ids(coded.as_py()).astype("<u4")
                 ends = np.cumsum(sizes.values.to_numpy(), dtype=np.int64)
                 starts = np.append(0, ends[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [owners.values, pa.array(np.full(len(ends), part.as_py(), np.int32)),
-                     pa.array(np.full(len(ends), chunk.as_py(), np.int32)), pa.array(starts), pa.array(ends - starts),
+                     pa.array(before.as_py() + starts), pa.array(ends - starts),
                      pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], names=schema.names)
 
-    texts = chunks.select("part", "chunk", "doc_ids", "n_tokens", "coded").mapInArrow(run, schema)
-    return texts.join(F.broadcast(starts), ["part", "chunk"]).select(
-        "doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
+    texts = chunks.select("part", "before", "doc_ids", "n_tokens", "coded").mapInArrow(run, schema)
+    return texts.join(F.broadcast(parts), "part").select(
+        "doc_id", (F.col("before_part") + F.col("at")).alias("start"), "n_tokens", "ids")

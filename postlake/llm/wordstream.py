@@ -130,7 +130,7 @@ def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(n) - np.repeat(words.bounds[:-1], count)
     left = np.repeat(count, count) - place
     runs = np.zeros(n, np.uint64)
-    for k, constant in enumerate(constants(2, width)):
+    for k, constant in enumerate(constants(2, width)[:n]):
         runs[:n - k] += np.where(left[:n - k] > k, words.hashes[k:], np.uint64(0)) * constant
     keep = (left >= width) | (place == 0)
     runs = mix(runs + np.minimum(left, width).astype(np.uint64))

@@ -61,6 +61,24 @@ def test_finds_exact_and_edited_passages_and_no_clean_text(spark):
     assert twice == {r.doc_id for r in rows if r.item_id == 103}
 
 
+def test_short_items_count_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Red owl?"), (2, "six small boats sail past the pier"), (3, "...")], "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, "a red OWL, red owl"), (2, "owl red"), (3, "red"), (4, "owl"), (5, "six small boats sail past the old pier"),
+         (6, "é: six small boats sail past the pier!"), (7, None)], "doc_id long, text string")
+    found = sorted(map(tuple, benchmark_leaks(docs, items).collect()))
+    assert found == [(1, 1, 2, 9, 0), (1, 1, 11, 18, 0), (6, 2, 3, 37, 0)]
+
+
+def test_blocks_of_items_find_the_same(spark, monkeypatch):
+    random.seed(8)
+    items = spark.createDataFrame([(i, " ".join(made_up_words(random.choice([3, 12, 40])))) for i in range(30)], "item_id long, text string")
+    docs = items.selectExpr("item_id as doc_id", "concat('before it ', text, ' after') as text")
+    whole = sorted(map(tuple, benchmark_leaks(docs, items).collect()))
+    monkeypatch.setattr("postlake.llm.decontamination.BLOCK_ITEMS", 8)
+    assert sorted(map(tuple, benchmark_leaks(docs, items).collect())) == whole and len(whole) >= 30
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")

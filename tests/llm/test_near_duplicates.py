@@ -59,3 +59,5 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
                    for r in near_duplicates(spark.createDataFrame(rows, schema)).collect())
     assert found == [(-1, -1, True), (1, 1, True), (3, 1, False), (3, 1, False), (4, 4, True)]
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
+    few_words = spark.createDataFrame([(1, "two words"), (2, None)], schema).coalesce(1)
+    assert sorted((r.doc_id, r.n_shingles) for r in near_duplicates(few_words).collect()) == [(1, 1), (2, 0)]

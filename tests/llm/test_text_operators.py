@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from postlake.llm.languages import fit_languages, identify_languages
+from postlake.llm.languages import fit_languages, identify_languages, label_languages
 from postlake.llm.quality_classifier import fit_quality, score_quality
 from postlake.llm.quality_rules import apply_quality_rules
 from postlake.llm.secret_scan import RULES, find_secrets
@@ -38,6 +38,24 @@ def test_languages_on_held_out_texts(spark, two_kinds):
     assert identify_languages(train, nothing).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_words_end_at_typographic_marks(spark):
+    train = spark.createDataFrame([(1, "l’eau—claire", "fr"), (2, "the water", "en")], "doc_id long, text string, lang string")
+    model = fit_languages(train)
+    assert set(model.words) == {"l", "eau", "claire", "the", "water"}
+    texts = ["eau claire", "“eau”—claire…", "EAU, «claire»"]
+    rows = identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert {r.lang_pred for r in rows} == {"fr"} and len({round(r.score, 9) for r in rows}) == 1
+
+
+def test_labelled_documents_keep_their_other_columns(spark):
+    rows = [(1, 7, "the water", None, "x"), (None, 8, "eau claire", "en", "y"), (None, 9, "123", "en", "z"), (1, 7, "the water", None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang_pred int, text string, lang string, `a.score` string")
+    model = fit_languages(spark.createDataFrame([(1, "l'eau claire", "fr"), (2, "the water", "en")], "doc_id long, text string, lang string"))
+    found = label_languages(docs, model)
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 7, "the water", "en", "x")] * 2 + [(None, 8, "eau claire", "fr", "y")]
+
+
 def test_quality_classifier_on_held_out_texts(spark):
     random.seed(12)
     junk = lambda text: " ".join(w + random.choice(["%%%", "###", "$$$"]) for w in text.split())
