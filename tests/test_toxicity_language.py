@@ -84,6 +84,15 @@ def test_short_texts_are_unknown_and_labels_deterministic(spark, small):
     assert first[3] == "en" and first[4] == "es"
 
 
+def test_rows_are_labelled_where_they_are(spark, small):
+    profiles = fit_language_profiles(spark.read.parquet(f"{small}/language_samples.parquet"))
+    texts = spark.createDataFrame([(None, "the quick brown fox jumps over the lazy dog"),
+                                   (None, "el rápido zorro marrón salta sobre el perro perezoso")], "k long, t string")
+    labelled = detect_language(texts, profiles, "t", "k")
+    assert [r["detected_language"] for r in labelled.collect()] == ["en", "es"]
+    assert "Join" not in labelled._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_profiles_weights(spark):
     samples = spark.createDataFrame([(1, "en", "abc"), (2, "es", "abd")], "sample_id long, lang string, text string")
     rows = {(r["lang"], r["gram"]): r for r in fit_language_profiles(samples).collect()}
