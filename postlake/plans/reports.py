@@ -5,7 +5,7 @@ Means skip NULLs, and a NULL flag counts as false. Rounding is half up.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.operators.hashtags import top_hashtags as _top_hashtags
@@ -118,12 +118,12 @@ def toxic_authors(features: DataFrame) -> DataFrame:
 
 def language_by_platform(features: DataFrame) -> DataFrame:
     """Per platform and language: posts, share of the platform's posts and mean engagement %."""
-    per_lang = features.groupBy("platform", "detected_language").agg(
+    # A platform without a name is no platform; the window sees one row per platform and language.
+    per_lang = features.where(F.col("platform").isNotNull()).groupBy("platform", "detected_language").agg(
         F.count(F.lit(1)).alias("posts"), _pct("engagement_rate").alias("avg_engagement_pct"))
-    # One row per platform: bounded by the platform set.
-    totals = per_lang.groupBy("platform").agg(F.sum("posts").alias("_platform_posts"))
-    return per_lang.join(F.broadcast(totals), "platform").select(
-        "platform", "detected_language", "posts", (F.col("posts") / F.col("_platform_posts")).alias("share"),
+    platform_posts = F.sum("posts").over(Window.partitionBy("platform"))
+    return per_lang.select(
+        "platform", "detected_language", "posts", (F.col("posts") / platform_posts).alias("share"),
         "avg_engagement_pct").orderBy("platform", "detected_language")
 
 
