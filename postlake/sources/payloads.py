@@ -3,7 +3,7 @@
 The producer sends records without a delimiter, so one payload can hold several JSON values,
 an array of posts, a value cut off in transit, or junk. Finding where a JSON value ends needs a
 scanner that tracks strings and nesting, which regular expressions cannot express; it runs as a
-small Python helper in ``mapInPandas`` (Arrow batches, one pass per payload). Everything else
+small Python helper in ``mapInArrow`` (one pass per payload). Everything else
 is Spark expressions.
 """
 
@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +24,10 @@ from postlake.schemas import RAW_POST_DDL, struct_of
 
 FRAGMENT_DDL = ("fragment_index int, fragment string, is_object boolean, reason string, "
                 "posts array<string>, first_object_index int")
+FRAGMENT_TYPES = {"fragment_index": pa.int32(), "fragment": pa.string(), "is_object": pa.bool_(), "reason": pa.string(),
+                  "posts": pa.list_(pa.string()), "first_object_index": pa.int32()}
+#: Length of the fragments that a task holds before it passes them on.
+CHARS_AT_ONCE = 1 << 20
 # JSON's own white space, which may precede a value.
 JSON_WHITE_SPACE = " \t\n\r"
 
@@ -86,53 +90,68 @@ def _typed(value: object, kind: T.DataType) -> object:
     return value if isinstance(value, str) and not isinstance(value, _Number) else None
 
 
-def split_payload(text: str | None, post: T.StructType) -> list[tuple]:
-    """Fragments of one payload: (index, text, is_object, reason, posts, first post index).
-
-    Every complete JSON value becomes a fragment; trailing text that does not begin a complete
-    value becomes one last fragment. A blank payload gives one empty fragment. ``reason`` is
-    None when the fragment yields posts, else 'empty', 'not_json' or 'not_object'. An object
-    yields itself as a post, an array each of its objects. A post is JSON text with the fields of
-    the schema ``post`` that hold a value of the right type.
-    """
+def _cut_payload(text: str | None, post: T.StructType) -> Iterator[tuple]:
     text = "" if text is None else text
     if not text.strip():
-        return [(0, "", False, "empty", [], 0)]
-    out: list[tuple] = []
-    pos, posts_before = 0, 0
+        yield 0, "", False, "empty", [], 0
+        return
+    index, pos, posts_before = 0, 0, 0
     while (pos := _skip_white_space(text, pos)) < len(text):
         try:
             value, end = _DECODER.raw_decode(text, pos)
         except (ValueError, RecursionError):
             if rest := text[pos:].strip():
-                out.append((len(out), rest, False, "not_json", [], posts_before))
-            break
+                yield index, rest, False, "not_json", [], posts_before
+            return
         found = value if isinstance(value, list) else [value]
         posts = [json.dumps(_typed(v, post)) for v in found if isinstance(v, dict)]
-        out.append((len(out), text[pos:end], isinstance(value, dict), None if posts else "not_object", posts, posts_before))
-        posts_before += len(posts)
-        pos = end
-    return out
+        yield index, text[pos:end], isinstance(value, dict), None if posts else "not_object", posts, posts_before
+        index, pos, posts_before = index + 1, end, posts_before + len(posts)
+
+
+def split_payload(text: str | None, post: T.StructType) -> list[tuple]:
+    """Fragments of one payload: (index, text, is_object, reason, posts, first post index).
+
+    Every complete JSON value becomes a fragment; trailing text that does not begin a complete
+    value becomes one last fragment. A blank payload gives one empty fragment. ``reason`` is
+    None when the fragment yields posts, else 'empty', 'not_json' or 'not_object'. An object
+    yields itself as a post, an array each of its objects. A post is JSON text with the fields of
+    the schema ``post`` that hold a value of the right type.
+    """
+    return list(_cut_payload(text, post))
 
 
 def split_payloads(records: DataFrame, payload_col: str = "payload", ddl: str = RAW_POST_DDL) -> DataFrame:
-    """One row per fragment of each record, the record's columns kept (works on streams too).
+    """One row per fragment of each record, with the record's other columns (works on streams too).
 
-    Posts keep the fields of the schema ``ddl``.
+    Posts keep the fields of the schema ``ddl``. The payload itself is left out: repeated for each of its
+    fragments, a long one would grow with the square of its length.
     """
-    out_schema = T.StructType(records.schema.fields + struct_of(FRAGMENT_DDL).fields)
-    names = [f.name for f in struct_of(FRAGMENT_DDL).fields]
+    kept = [f for f in records.schema.fields if f.name != payload_col]
+    names = [f.name for f in kept]
+    out_schema = T.StructType(kept + struct_of(FRAGMENT_DDL).fields)
     post = struct_of(ddl)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pieces = batch[payload_col].map(lambda text: split_payload(text, post))
-            counts = pieces.map(len)
-            expanded = batch.loc[batch.index.repeat(counts)].reset_index(drop=True)
-            flat = pd.DataFrame([f for p in pieces for f in p], columns=names)
-            yield pd.concat([expanded, flat], axis=1)
+    def rows(batch: pa.RecordBatch, origins: list[int], pieces: list[tuple]) -> pa.RecordBatch:
+        columns = [batch.column(name).take(pa.array(origins)) for name in names]
+        columns += [pa.array(values, kind) for values, kind in zip(zip(*pieces), FRAGMENT_TYPES.values())]
+        return pa.RecordBatch.from_arrays(columns, [*names, *FRAGMENT_TYPES])
 
-    return records.mapInPandas(cut, out_schema)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origins, pieces, size = [], [], 0
+            for origin, text in enumerate(batch.column(payload_col)):
+                for piece in _cut_payload(text.as_py(), post):
+                    origins.append(origin)
+                    pieces.append(piece)
+                    size += len(piece[1])
+                    if size >= CHARS_AT_ONCE:
+                        yield rows(batch, origins, pieces)
+                        origins, pieces, size = [], [], 0
+            if pieces:
+                yield rows(batch, origins, pieces)
+
+    return records.mapInArrow(cut, out_schema)
 
 
 def cut_records(records: DataFrame, path: str) -> DataFrame:

@@ -135,3 +135,12 @@ def test_numbers_of_any_length():
     for text, expected in (("5." + "0" * 9000, 5), ('"' + "0" * 9000 + '7"', 7), ('"-12"', -12), ("9" * 9000, None), ('"' + "9" * 9000 + '"', None)):
         [(*_, posts, _)] = split_payload('{"likes": %s}' % text, post)
         assert json.loads(posts[0]).get("likes") == expected
+
+
+def test_a_long_payload_is_not_repeated_for_each_fragment(spark):
+    records = spark.createDataFrame([(1, "x", '{"id": "a", "texto": "b"}' * 30_000), (2, "y", None)],
+                                    "n int, key string, payload string")
+    split = split_payloads(records)
+    assert "payload" not in split.columns
+    rows = split.groupBy("n", "key").agg(F.count_distinct("fragment_index").alias("fragments"), F.max("first_object_index").alias("last")).collect()
+    assert sorted(map(tuple, rows)) == [(1, "x", 30_000, 29_999), (2, "y", 1, 0)]
