@@ -84,13 +84,19 @@ def test_short_texts_are_unknown_and_labels_deterministic(spark, small):
     assert first[3] == "en" and first[4] == "es"
 
 
-def test_rows_are_labelled_where_they_are(spark, small):
+def test_trigrams_are_not_shuffled_to_meet_the_profiles(spark, small):
     profiles = fit_language_profiles(spark.read.parquet(f"{small}/language_samples.parquet"))
-    texts = spark.createDataFrame([(None, "the quick brown fox jumps over the lazy dog"),
-                                   (None, "el rápido zorro marrón salta sobre el perro perezoso")], "k long, t string")
-    labelled = detect_language(texts, profiles, "t", "k")
-    assert [r["detected_language"] for r in labelled.collect()] == ["en", "es"]
-    assert "Join" not in labelled._jdf.queryExecution().optimizedPlan().toString()
+    texts = spark.createDataFrame([(1, "the quick brown fox jumps over the lazy dog"),
+                                   (2, "el rápido zorro marrón salta sobre el perro perezoso")], "k long, t string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labelled = detect_language(texts, profiles, "t", "k")
+        plan = labelled._jdf.queryExecution().executedPlan().toString()
+        assert {r["k"]: r["detected_language"] for r in labelled.collect()} == {1: "en", 2: "es"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [gram" in plan
 
 
 def test_profiles_weights(spark):
