@@ -99,6 +99,16 @@ def test_trigrams_are_not_shuffled_to_meet_the_profiles(spark, small):
     assert "BroadcastHashJoin [gram" in plan
 
 
+def test_texts_are_scored_in_generated_code(spark):
+    samples = spark.createDataFrame([(1, "en", "the fox 🦊🦊🦊"), (2, "es", "el zorro")], "sample_id long, lang string, text string")
+    # Made up for the test: only the trigrams of whole astral characters tell the languages apart.
+    texts = spark.createDataFrame([(1, "🦊🦊🦊🦊🦊🦊🦊🦊🦊🦊🦊🦊"), (2, "el zorro el zorro")], "k long, t string")
+    labelled = detect_language(texts, fit_language_profiles(samples), "t", "k")
+    assert {r["k"]: r["detected_language"] for r in labelled.collect()} == {1: "en", 2: "es"}
+    # Functions with a lambda are interpreted, call by call, for each trigram.
+    assert "lambda" not in labelled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_profiles_weights(spark):
     samples = spark.createDataFrame([(1, "en", "abc"), (2, "es", "abd")], "sample_id long, lang string, text string")
     rows = {(r["lang"], r["gram"]): r for r in fit_language_profiles(samples).collect()}
