@@ -144,3 +144,11 @@ def test_a_long_payload_is_not_repeated_for_each_fragment(spark):
     assert "payload" not in split.columns
     rows = split.groupBy("n", "key").agg(F.count_distinct("fragment_index").alias("fragments"), F.max("first_object_index").alias("last")).collect()
     assert sorted(map(tuple, rows)) == [(1, "x", 30_000, 29_999), (2, "y", 1, 0)]
+
+
+def test_readers_of_different_columns_share_one_deduplication(spark):
+    rows = [("a", 1, "old", None), ("a", 2, "new", "x"), ("b", 1, None, "y")]
+    latest = dedup_latest(spark.createDataFrame(rows, "post_id string, timestamp int, text string, tag string"), whole=True)
+    both = latest.select("post_id", "text").join(latest.select("post_id", "tag"), "post_id")
+    assert sorted(tuple(r) for r in both.collect()) == [("a", "new", "x"), ("b", None, "y")]
+    assert "ReusedExchange" in both._jdf.queryExecution().executedPlan().toString()
