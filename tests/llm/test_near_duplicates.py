@@ -2,7 +2,8 @@
 
 import random
 
-from postlake.llm.near_duplicates import near_duplicates
+from postlake.llm import near_duplicates as module
+from postlake.llm.near_duplicates import BANDS, near_duplicates
 
 
 def shingle_set(text):
@@ -61,3 +62,26 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
     few_words = spark.createDataFrame([(1, "two words"), (2, None)], schema).coalesce(1)
     assert sorted((r.doc_id, r.n_shingles) for r in near_duplicates(few_words).collect()) == [(1, 1), (2, 0)]
+
+
+def test_family_below_the_threshold_makes_no_row_per_pair(spark, monkeypatch):
+    random.seed(8)
+    family = [f"w{i}" for i in range(200)]
+    rows = []
+    for n in range(150):
+        text = list(family)
+        for at in random.sample(range(200), 4):  # two such texts are about 0.68 alike
+            text[at] = f"v{n}x{at}"
+        rows.append((n, " ".join(text)))
+    counts = []
+
+    def counted(df, name):
+        table = written(df, name)
+        counts.append(table.count())
+        return table
+
+    written = module.written
+    monkeypatch.setattr(module, "written", counted)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 0.75).collect()}
+    assert found == brute_force(rows, 0.75)
+    assert max(counts) <= BANDS * len(rows)
