@@ -97,6 +97,8 @@ def test_trigrams_are_not_shuffled_to_meet_the_profiles(spark, small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin [gram" in plan
+    # Numbers are found several times faster than texts.
+    assert "BroadcastHashJoin [gram_hash" in plan
 
 
 def test_texts_are_scored_in_generated_code(spark):
