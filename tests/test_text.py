@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.normalize import normalize_user, sanitize_counter
 from postlake.functions.text import clean_text, collapse_whitespace, extract_hashtags, extract_mentions
-from postlake.functions.text import resolve_hashtags, unify_content
+from postlake.functions.text import WHITE_SPACE, resolve_hashtags, tokens, trim_white_space, unify_content
 from postlake.functions.times import parse_event_time
 
 
@@ -83,6 +83,19 @@ def test_parse_event_time(spark, text, expected):
         assert got.rstrip("0").rstrip(".") == expected.rstrip("0").rstrip(".")
 
 
+def test_trimming_takes_white_space_alone_and_does_not_scan_the_text(spark):
+    points = spark.range(1, 0x10000).where("id not between 55296 and 57343").select(
+        F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE").alias("c"))
+    padded = points.select("c", F.concat("c", "c", F.lit("a"), "c", F.lit("b"), "c").alias("v"))
+    is_space = F.col("c").rlike(rf"\A[{WHITE_SPACE}]\z")
+    trimmed = padded.select("c", trim_white_space("v").alias("r"), "v")
+    expected = F.when(is_space, F.concat(F.lit("a"), "c", F.lit("b"))).otherwise(F.col("v"))
+    assert trimmed.where(F.col("r") != expected).count() == 0 and trimmed.where(is_space).count() > 20
+    # A pattern for the end of a text is tried at each of its characters.
+    assert "regexp" not in trimmed.select("r")._jdf.queryExecution().optimizedPlan().toString()
+    assert one(spark, tokens, " a\u2003b\n") == ["a", "b"] and one(spark, tokens, " ") == [] and one(spark, tokens, None) is None
+
+
 def test_collapse_whitespace_keeps_other_spaces(spark):
     assert one(spark, collapse_whitespace, "  a \t\r\n b c  ") == "a b c"
     assert one(spark, collapse_whitespace, "   ") == ""

@@ -50,6 +50,14 @@ def test_term_that_is_not_made_of_letters_matches_nothing(spark, lexicon):
     assert toxicity.score_toxicity(post, terms, "content").first()["toxicity_score"] == 0.0
 
 
+def test_capitals_that_lower_by_context_still_match(spark):
+    # Made up for the test: in these texts, lower-casing the whole gives other letters than lower-casing each run.
+    terms = spark.createDataFrame([("i\u0307x",), ("ας",)], "term string")
+    texts = spark.createDataFrame([(1, "a İX b c"), (2, "ΑΣ'Α b"), (3, "a b"), (4, None)], "k long, t string")
+    scored = toxicity.score_toxicity(texts, terms, "t", with_counts=True)
+    assert {r["k"]: (r["offensive_tokens"], r["n_tokens"]) for r in scored.collect()} == {1: (1, 4), 2: (1, 2), 3: (0, 2), 4: (0, 0)}
+
+
 def test_censor_masks_letter_runs_only(posts, lexicon):
     got = {r["post_id"]: r for r in toxicity.censor_profanity(posts, lexicon, "content").collect()}
     assert got["c"]["censored"] == "*****!! and #***** and i**** *****"
