@@ -94,11 +94,14 @@ def _apply(spark: SparkSession, root: str, name: str, version: Version, staging:
     authors = activity_totals(_summed(spark, root, "author_days", AUTHOR_DAYS_DDL, version, _author_days(added), _author_days(removed)))
 
     posts = read_live(spark, root, "curated", SCORED_DDL, Version(run, live=live))
+    # Partitions that get new rows are written anyway, so only the others are searched for posts that change.
+    rest = posts.where(~place(*PARTITIONS).isin(touched))
     moved_tags = ranks.join(old_ranks, ["platform", "hashtag", "hashtag_rank"], "left_anti").select("platform", "hashtag")
     moved_authors = added.select("user_id").union(removed.select("user_id")).distinct()
-    concerned = tag_occurrences(posts, "hashtags", "hashtag", PARTITIONS).join(moved_tags, ["platform", "hashtag"], "left_semi").select(
-        *PARTITIONS).union(posts.join(moved_authors, "user_id", "left_semi").select(*PARTITIONS))
-    affected = sorted({*touched, *places_of(concerned, *PARTITIONS)})
+    concerned = tag_occurrences(rest, "hashtags", "hashtag", PARTITIONS).join(moved_tags, ["platform", "hashtag"], "left_semi").select(
+        *PARTITIONS).union(rest.join(moved_authors, "user_id", "left_semi").select(*PARTITIONS))
+    untouched = {p.split("/", 1)[1] for p in live["curated"]} - set(touched)
+    affected = sorted({*touched, *(places_of(concerned, *PARTITIONS) if untouched else [])})
     affected_posts = posts.where(place(*PARTITIONS).isin(affected))
     features = joined_features(post_engagement_metrics(affected_posts), post_hashtag_ranks(affected_posts, ranks), authors)
     live["features"] = replace_partitions(features, root, "features", FEATURES_DDL, version, run, affected)
