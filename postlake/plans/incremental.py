@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.operators.curate import complete_staged, curate_posts, dedup_latest
+from postlake.operators.curate import complete_staged, curate_latest, dedup_latest
 from postlake.operators.features import joined_features, post_engagement_metrics
 from postlake.operators.hashtags import competition_rank, post_hashtag_ranks, tag_occurrences
 from postlake.operators.staging import stage_posts
@@ -71,10 +71,10 @@ def _ranked(counts: DataFrame) -> DataFrame:
     return competition_rank(counts, ["platform"], "hashtag_frequency", "hashtag_rank")
 
 
-def _curated(spark: SparkSession, root: str, staged: DataFrame, profiles: DataFrame, lexicon: DataFrame, run: int) -> DataFrame:
-    """Curated and scored rows of ``staged``, stored, as a run reads them several times."""
+def _curated(spark: SparkSession, root: str, chosen: DataFrame, profiles: DataFrame, lexicon: DataFrame, run: int) -> DataFrame:
+    """Curated and scored rows of ``chosen``, one per post, stored, as a run reads them several times."""
     path = f"{root}/changes/run={run}"
-    score_toxicity(curate_posts(staged, profiles), lexicon, text_col="content").write.mode("overwrite").parquet(path)
+    score_toxicity(curate_latest(chosen, profiles), lexicon, text_col="content").write.mode("overwrite").parquet(path)
     return spark.read.schema(SCORED_DDL).parquet(path)
 
 
@@ -130,9 +130,11 @@ def update_layers(spark: SparkSession, landed: DataFrame, batch: str, profiles:
     new = add_partitions(stage_posts(landed), root, "staging", STAGING_DDL, run)
     complete = complete_staged(read_live(spark, root, "staging", STAGING_DDL, Version(run, live={"staging": new})))
     known = read_live(spark, root, "curated", SCORED_DDL, version).join(complete.select("post_id").distinct(), "post_id", "left_semi")
-    chosen = dedup_latest(complete.unionByName(_as_staged(known)))
-    stored = _marked(_as_staged(known)).select("post_id", "_mark")
-    altered = _marked(chosen).join(stored, ["post_id", "_mark"], "left_anti").drop("_mark")
+    chosen = dedup_latest(complete.unionByName(_as_staged(known)) if version.run else complete, whole=True)
+    stored = _marked(_as_staged(known)).select("post_id", F.col("_mark").alias("_stored"))
+    # Joined on the id alone, by which the chosen rows are already spread.
+    altered = _marked(chosen).join(stored, "post_id", "left").where(~F.col("_mark").eqNullSafe(F.col("_stored"))).drop(
+        "_mark", "_stored") if version.run else chosen
     added = _curated(spark, root, altered, profiles, lexicon, run)
     removed = known.join(added.select("post_id"), "post_id", "left_semi")
     return _apply(spark, root, batch, version, version.live.get("staging", []) + new, added, removed)
@@ -160,7 +162,8 @@ def erase_authors(spark: SparkSession, user_ids: Sequence[str], request: str, pr
     staging = replace_partitions(others.where(place("platform").isin(platforms)), root, "staging", STAGING_DDL, version, run, platforms)
     concerned = theirs.select("post_id").distinct()
     removed = read_live(spark, root, "curated", SCORED_DDL, version).join(concerned, "post_id", "left_semi")
-    added = _curated(spark, root, others.join(concerned, "post_id", "left_semi"), profiles, lexicon, run)
+    left = complete_staged(others.join(concerned, "post_id", "left_semi"))
+    added = _curated(spark, root, dedup_latest(left, whole=True), profiles, lexicon, run)
     posts = removed.where(F.col("user_id").isin(list(user_ids))).count()
     rows = {"staging": theirs.count(), "curated": posts, "features": posts}
     return _apply(spark, root, request, version, staging, added, removed), rows
