@@ -8,6 +8,8 @@ landings are read along, and the stream's own log stays valid. Replaced files ca
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,10 +96,14 @@ def compact_raw_zone(spark: SparkSession, raw_path: str, root: str, target_bytes
                                    "arrival_date date, files long, bytes long")
     small = _small_files(spark, raw_path, root, version).where(F.col("arrival_date").isin(dates))
     records = _records(spark, small).unionByName(_compacted(spark, root, version).where(F.col("arrival_date").isin(dates)))
-    # One row per date: a date's records are dealt to as many tasks, and so files, as it should have.
-    shares = spark.createDataFrame(list(crowded.items()), "day string, wanted int").select(F.to_date("day").alias("arrival_date"), "wanted")
-    dealt = records.join(F.broadcast(shares), "arrival_date").withColumn("file", F.pmod(F.xxhash64("seq_no"), "wanted"))
-    dealt.repartition("arrival_date", "file").drop("wanted", "file").write.mode("overwrite").partitionBy("arrival_date").option(
+    # One row per date: a date's records are dealt to as many tasks, and so files, as it should have. The files are
+    # numbered over all dates, so that no task gets the records of two.
+    starts = accumulate(crowded.values(), initial=0)
+    shares = spark.createDataFrame([(day, wanted, start) for (day, wanted), start in zip(crowded.items(), starts)],
+                                   "day string, wanted int, start int").withColumn("arrival_date", F.to_date("day")).drop("day")
+    dealt = records.join(F.broadcast(shares), "arrival_date").withColumn(
+        "file", (F.col("start") + F.pmod(F.xxhash64("seq_no"), "wanted")).cast("int"))
+    dealt.repartitionById(sum(crowded.values()), "file").drop("wanted", "start", "file").write.mode("overwrite").partitionBy("arrival_date").option(
         "timestampFormat", JSON_TIMESTAMP_FORMAT).json(f"{root}/compacted/run={run}")
     small.select("path").write.mode("overwrite").parquet(f"{root}/replaced/run={run}")
     kept = [p for p in version.live.get("compacted", []) if p.split("/", 1)[1] not in crowded]

@@ -1,5 +1,7 @@
 """Compaction of the raw zone: same records, few files, repeatable, and open to later landings."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,9 @@ def test_compacted_zone_keeps_every_record(spark, tiny, scratch, monkeypatch):
     assert zone() == expected and counts() == before
     assert compaction.compact_raw_zone(spark, raw, root) == sorted(d for d, n in before.items() if n > 1)
     assert zone() == expected and set(counts().values()) == {1}
+    # The number in a file's name is that of the task that wrote it: none gathers the records of several files.
+    files = [f.name for f in Path(root).glob("compacted/run=1/*/part-*.json")]
+    assert len({name.split("-")[1] for name in files}) == len(files) > 1
     assert compaction.compact_raw_zone(spark, raw, root) == []
 
     land(records.where("seq_no % 4 = 3"))
